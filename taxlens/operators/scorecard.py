@@ -12,36 +12,37 @@ from taxlens.functions.columns import as_date
 from taxlens.operators import indicators as ind
 
 
-def indicator_values(monthly, profile, purchases, filings, input_tax, lines, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """One wide row per profile enterprise with the thirteen raw indicator values (null when absent)."""
+def indicator_long(monthly, profile, purchases, filings, input_tax, lines, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """(ent_tax_id, indicator, raw) for every indicator value that exists (raw may be null)."""
     parts = [
-        ind.industry_growth(monthly, profile, as_of).select("ent_tax_id", F.col("growth").alias("I1")),
-        ind.sales_rank(monthly, profile, as_of).select("ent_tax_id", F.col("pct").alias("I2")),
-        ind.supplier_count_rank(purchases, profile, as_of).select("ent_tax_id", F.col("pct").alias("I3")),
-        ind.customer_count_rank(monthly, profile, as_of).select("ent_tax_id", F.col("pct").alias("I4")),
-        ind.vat_paid_rank(filings, profile, as_of).select("ent_tax_id", F.col("pct").alias("I5")),
-        ind.tax_burden_rank(monthly, filings, profile, as_of).select("ent_tax_id", F.col("pct").alias("I6")),
-        ind.gross_margin_rank(monthly, input_tax, profile, as_of).select("ent_tax_id", F.col("pct").alias("I7")),
-        ind.stable_suppliers(purchases, as_of).select("ent_tax_id", F.col("stable_cnt").alias("I8")),
-        ind.stable_customers(monthly, as_of).select("ent_tax_id", F.col("stable_cnt").alias("I9")),
-        ind.invoice_gaps(monthly, profile, as_of).select("ent_tax_id", F.col("gap_cnt").alias("I10")),
-        ind.sales_growth(monthly, as_of).select("ent_tax_id", F.col("growth").alias("I11")),
-        ind.main_product_growth(lines, profile, as_of).select("ent_tax_id", F.col("growth").alias("I12")),
-        ind.vat_growth(filings, as_of).select("ent_tax_id", F.col("growth").alias("I13")),
+        ("I1", ind.industry_growth(monthly, profile, as_of), "growth"),
+        ("I2", ind.sales_rank(monthly, profile, as_of), "pct"),
+        ("I3", ind.supplier_count_rank(purchases, profile, as_of), "pct"),
+        ("I4", ind.customer_count_rank(monthly, profile, as_of), "pct"),
+        ("I5", ind.vat_paid_rank(filings, profile, as_of), "pct"),
+        ("I6", ind.tax_burden_rank(monthly, filings, profile, as_of), "pct"),
+        ("I7", ind.gross_margin_rank(monthly, input_tax, profile, as_of), "pct"),
+        ("I8", ind.stable_suppliers(purchases, as_of), "stable_cnt"),
+        ("I9", ind.stable_customers(monthly, as_of), "stable_cnt"),
+        ("I10", ind.invoice_gaps(monthly, profile, as_of), "gap_cnt"),
+        ("I11", ind.sales_growth(monthly, as_of), "growth"),
+        ("I12", ind.main_product_growth(lines, profile, as_of), "growth"),
+        ("I13", ind.vat_growth(filings, as_of), "growth"),
     ]
-    wide = profile.select("ent_tax_id")
-    for part in parts:
-        # Every part is one row per enterprise and hash-partitioned by it, so the
-        # chain of joins reuses one partitioning instead of re-shuffling.
-        wide = wide.join(part, "ent_tax_id", "left")
-    return wide.select("ent_tax_id", *[F.col(i).cast("double").alias(i) for i in config.INDICATORS])
-
-
-def indicator_table(wide: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Long form: one row per (enterprise, as_of, indicator); null becomes x = 0 with missing = true."""
-    stack = "stack(13, " + ", ".join(f"'{i}', `{i}`" for i in config.INDICATORS) + ") as (indicator, raw)"
-    long = wide.select("ent_tax_id", F.expr(stack))
-    return long.select(
+    # A union instead of thirteen joins: one exchange into the final join with the profile.
+    frames = [df.select("ent_tax_id", F.lit(i).alias("indicator"), F.col(c).cast("double").alias("raw"))
+              for i, df, c in parts]
+    out = frames[0]
+    for fr in frames[1:]:
+        out = out.unionByName(fr)
+    return out
+
+
+def indicator_table(long: DataFrame, profile: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """One row per (profile enterprise, as_of, indicator); absent or null becomes x = 0, missing = true."""
+    grid = profile.select("ent_tax_id", F.explode(F.array(*[F.lit(i) for i in config.INDICATORS])).alias("indicator"))
+    t = grid.join(long, ["ent_tax_id", "indicator"], "left")
+    return t.select(
         "ent_tax_id",
         F.lit(as_date(as_of)).alias("as_of"),
         "indicator",

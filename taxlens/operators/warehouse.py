@@ -29,10 +29,9 @@ LINE_COLUMNS = (
 )
 
 
-def _newest_first(order_first: list) -> list:
-    """Full deterministic ordering: the given keys, then every remaining line column."""
-    rest = [F.col(c).asc_nulls_first() for c in LINE_COLUMNS if c not in ("loaded_at", "receipt_flg", "amount")]
-    return order_first + rest
+# The line columns the analytic jobs read; the dedupe can be restricted to them.
+ANALYTIC_COLUMNS = ("ent_tax_id", "ent_nm", "receipt_flg", "buy_ent_nm", "receipt_date", "amount", "ttl_amount",
+                    "tax_code")
 
 
 def remap_tax_ids(lines: DataFrame, moves: DataFrame, column: str = "ent_tax_id") -> DataFrame:
@@ -46,27 +45,32 @@ def remap_tax_ids(lines: DataFrame, moves: DataFrame, column: str = "ent_tax_id"
     return out.withColumn(column, F.coalesce(F.col("__new"), F.col(column))).drop("__old", "__new")
 
 
-def current_receipt_lines(receipt_lines: DataFrame, tax_id_moves: DataFrame) -> DataFrame:
+def current_receipt_lines(receipt_lines: DataFrame, tax_id_moves: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """Newest version of every invoice line, with re-registered seller ids remapped one hop.
 
     Per (invoice_code, invoice_no, line_no): latest loaded_at wins; on a tie the larger
-    receipt_flg (null lowest), then the larger amount, then the remaining columns, so the
-    result never depends on row order. Exact repeats collapse to one row.
+    receipt_flg (null lowest), then the larger amount, then the remaining ``columns``, so
+    the result never depends on row order. Exact repeats collapse to one row.
+
+    With a subset of ``columns`` only those are read and returned: rows still tied
+    after ordering on them are equal in every returned column, so the pick is the same.
     """
-    w = Window.partitionBy(*LINE_KEY).orderBy(
-        *_newest_first([
-            F.col("loaded_at").desc_nulls_last(),
-            F.col("receipt_flg").desc_nulls_last(),
-            F.col("amount").desc_nulls_last(),
-        ])
-    )
+    keep = [c for c in LINE_COLUMNS if c in set(columns) | set(LINE_KEY)]
+    rest = [F.col(c).asc_nulls_first() for c in keep if c not in ("loaded_at", "receipt_flg", "amount") + LINE_KEY]
+    order = [F.col("loaded_at").desc_nulls_last()]
+    if "receipt_flg" in keep:
+        order.append(F.col("receipt_flg").desc_nulls_last())
+    if "amount" in keep:
+        order.append(F.col("amount").desc_nulls_last())
+    w = Window.partitionBy(*LINE_KEY).orderBy(*order, *rest)
     newest = (
-        receipt_lines.select(*LINE_COLUMNS)
+        receipt_lines.select(*keep, *(["loaded_at"] if "loaded_at" not in keep else []))
         .withColumn("__rn", F.row_number().over(w))
         .where(F.col("__rn") == 1)
         .drop("__rn")
     )
-    return remap_tax_ids(newest, tax_id_moves).select(*LINE_COLUMNS)
+    out = remap_tax_ids(newest, tax_id_moves) if "ent_tax_id" in keep else newest
+    return out.select(*[c for c in LINE_COLUMNS if c in columns])
 
 
 def monthly_sales_summary(lines: DataFrame) -> DataFrame:
@@ -114,18 +118,16 @@ def enterprise_profile(lines: DataFrame, tax_code_names: DataFrame, today=config
     # One pass over the lines; the 5-prefix sums are re-aggregated from the 7-prefix sums.
     sums = recent.groupBy("ent_tax_id", "pro").agg(F.sum("ttl_amount").alias("amt"), F.max("ent_nm").alias("nm"))
     sums = sums.withColumn("indu", F.concat(F.substring("pro", 1, 5), F.lit("0" * 14)))
-
-    def best(prefix: str) -> DataFrame:
-        per = sums.groupBy("ent_tax_id", prefix).agg(F.sum("amt").alias("amt"))
-        w = Window.partitionBy("ent_tax_id").orderBy(F.col("amt").desc_nulls_last(), F.col(prefix).asc())
-        return per.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select("ent_tax_id", prefix)
-
-    names = sums.groupBy("ent_tax_id").agg(F.max("nm").alias("ent_nm"))
-    labels = F.broadcast(tax_code_names.select("pro_tax_cd", "pro_tax_nm"))
-    prof = (
-        names.join(best("indu"), "ent_tax_id").join(best("pro"), "ent_tax_id")
-        .withColumnRenamed("indu", "indu_cd").withColumnRenamed("pro", "pro_tax_cd")
+    # The largest amount wins, ties to the smaller prefix: the minimum of (-amount, prefix).
+    best_pro = sums.groupBy("ent_tax_id").agg(
+        F.min_by("pro", F.struct(-F.col("amt"), F.col("pro"))).alias("pro_tax_cd"),
+        F.max("nm").alias("ent_nm"),
     )
+    per_indu = sums.groupBy("ent_tax_id", "indu").agg(F.sum("amt").alias("amt"))
+    best_indu = per_indu.groupBy("ent_tax_id").agg(
+        F.min_by("indu", F.struct(-F.col("amt"), F.col("indu"))).alias("indu_cd"))
+    labels = F.broadcast(tax_code_names.select("pro_tax_cd", "pro_tax_nm"))
+    prof = best_pro.join(best_indu, "ent_tax_id")
     prof = (
         prof.join(labels.withColumnRenamed("pro_tax_cd", "indu_cd").withColumnRenamed("pro_tax_nm", "indu_nm"),
                   "indu_cd", "left")

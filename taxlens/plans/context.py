@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from taxlens import config
 from taxlens.operators import warehouse as wh
+from taxlens.session import checkpoint_dir
 from taxlens.sources.tables import Warehouse
 
 
@@ -28,15 +28,20 @@ class RunContext:
         self.src = Warehouse(spark, root)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a derived table that several branches of one job read (memory, then disk).
+        """Materialize a derived table that several branches of one job read.
 
-        A lost block is recomputed from its lineage, so an executor loss costs time, not data.
+        The table is checkpointed into the shared checkpoint folder: later plans start
+        from a small leaf instead of re-deriving (and re-analysing) the whole lineage,
+        and a lost executor costs a re-read, not a recomputation.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.shared else df
+        if not self.shared:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(wh.current_receipt_lines(self.src.receipt_lines, self.src.tax_id_moves))
+        return self._keep(wh.current_receipt_lines(self.src.receipt_lines, self.src.tax_id_moves, wh.ANALYTIC_COLUMNS))
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -109,13 +109,14 @@ def vat_growth(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> Da
 
 # Scorecard --------------------------------------------------------------------
 
-def _wide(ctx: RunContext, as_of) -> DataFrame:
-    return scorecard_ops.indicator_values(ctx.monthly, ctx.profile, ctx.purchases, ctx.filings, ctx.input_tax,
-                                          ctx.lines, as_of)
+def _table(ctx: RunContext, as_of) -> DataFrame:
+    long = scorecard_ops.indicator_long(ctx.monthly, ctx.profile, ctx.purchases, ctx.filings, ctx.input_tax,
+                                        ctx.lines, as_of)
+    return scorecard_ops.indicator_table(long, ctx.profile, as_of)
 
 
 def indicator_table(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    return scorecard_ops.indicator_table(_wide(RunContext(spark, root, shared=True), as_of), as_of)
+    return _table(RunContext(spark, root, shared=True), as_of)
 
 
 def indicator_scores(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -132,7 +133,7 @@ def score_history_append(spark: SparkSession, root: str, as_of=config.DEFAULT_AS
     """This run's wide score rows; with ``history_path``, the history is rewritten with them (idempotent)."""
     ctx = RunContext(spark, root, shared=True)
     run_ts = run_ts or dt.datetime.combine(config.DEFAULT_TODAY, dt.time())
-    scores = scorecard_ops.indicator_scores(scorecard_ops.indicator_table(_wide(ctx, as_of), as_of))
+    scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
     card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark))
     rows = scorecard_ops.score_history_rows(scores, card, ctx.profile, run_ts)
     if history_path:
@@ -182,7 +183,7 @@ def name_counterparties(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_
 def credit_dossier(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Report content for every application of a profiled enterprise, scored at ``as_of``."""
     ctx = RunContext(spark, root, shared=True)
-    scores = scorecard_ops.indicator_scores(scorecard_ops.indicator_table(_wide(ctx, as_of), as_of))
+    scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
     card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark)).drop("as_of")
     names = reports.enterprise_names(ctx.lines)
     return reports.credit_dossier(
@@ -218,7 +219,7 @@ def scorecards_at(ctx: RunContext, dates, weights: dict | None = None) -> DataFr
     """Scorecards of every enterprise at each of the given scoring dates, as one table."""
     out = None
     for d in dates:
-        scores = scorecard_ops.indicator_scores(scorecard_ops.indicator_table(_wide(ctx, d), d))
+        scores = scorecard_ops.indicator_scores(_table(ctx, d))
         card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark, weights))
         out = card if out is None else out.unionByName(card)
     return out
@@ -282,7 +283,7 @@ def loan_screening_run(spark: SparkSession, root: str, today=config.DEFAULT_TODA
         decisions = decisions.checkpoint()
         write_screening_outputs(screening.apply_decisions(ctx.src.loan_requests, decisions, run_ts), out_dir)
         for d in screening.candidate_as_of(today):
-            scores = scorecard_ops.indicator_scores(scorecard_ops.indicator_table(_wide(ctx, d), d))
+            scores = scorecard_ops.indicator_scores(_table(ctx, d))
             card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark))
             rows = scorecard_ops.score_history_rows(scores, card, ctx.profile, run_ts).withColumn("as_of", F.lit(d))
             rows.write.mode("append").parquet(os.path.join(out_dir, "score_history", f"as_of={d.isoformat()}"))
