@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.operators import analytics, invoices, logs, monitoring, reports, screening
+from taxlens.operators import analytics, indicator_pass, invoices, logs, monitoring, reports, screening
 from taxlens.operators import indicators as ind
 from taxlens.operators import scorecard as scorecard_ops
 from taxlens.operators import warehouse as wh
@@ -110,9 +110,13 @@ def vat_growth(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> Da
 # Scorecard --------------------------------------------------------------------
 
 def _table(ctx: RunContext, as_of) -> DataFrame:
-    long = scorecard_ops.indicator_long(ctx.monthly, ctx.profile, ctx.purchases, ctx.filings, ctx.input_tax,
-                                        ctx.lines, as_of)
-    return scorecard_ops.indicator_table(long, ctx.profile, as_of)
+    return _tables(ctx, [as_of])
+
+
+def _tables(ctx: RunContext, dates) -> DataFrame:
+    """Indicator table of every enterprise at each scoring date, from one fused pass."""
+    return indicator_pass.indicator_table_at(ctx.monthly, ctx.profile, ctx.purchases, ctx.filings, ctx.input_tax,
+                                             ctx.lines, dates)
 
 
 def indicator_table(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -217,12 +221,8 @@ def freshness_gate(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) -
 
 def scorecards_at(ctx: RunContext, dates, weights: dict | None = None) -> DataFrame:
     """Scorecards of every enterprise at each of the given scoring dates, as one table."""
-    out = None
-    for d in dates:
-        scores = scorecard_ops.indicator_scores(_table(ctx, d))
-        card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark, weights))
-        out = card if out is None else out.unionByName(card)
-    return out
+    scores = scorecard_ops.indicator_scores(_tables(ctx, dates))
+    return scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark, weights))
 
 
 def _decisions(ctx: RunContext, today, cutoff):
@@ -285,8 +285,8 @@ def loan_screening_run(spark: SparkSession, root: str, today=config.DEFAULT_TODA
         for d in screening.candidate_as_of(today):
             scores = scorecard_ops.indicator_scores(_table(ctx, d))
             card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark))
-            rows = scorecard_ops.score_history_rows(scores, card, ctx.profile, run_ts).withColumn("as_of", F.lit(d))
-            rows.write.mode("append").parquet(os.path.join(out_dir, "score_history", f"as_of={d.isoformat()}"))
+            rows = scorecard_ops.score_history_rows(scores, card, ctx.profile, run_ts)
+            write_score_history(spark, rows, os.path.join(out_dir, "score_history", f"as_of={d.isoformat()}"))
     return decisions
 
 

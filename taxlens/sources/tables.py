@@ -10,6 +10,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 TABLES = (
     "receipt_lines",
@@ -28,8 +30,17 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """Read ``<root>/<name>.parquet``; wall-clock timestamps are read as session timestamps."""
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return as_session_timestamps(df)
+
+
+def as_session_timestamps(df: DataFrame) -> DataFrame:
+    """Cast TIMESTAMP_NTZ columns to TIMESTAMP (the session time zone is UTC, so values keep)."""
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 class Warehouse:
