@@ -20,15 +20,23 @@ JOB_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 # Local runs hold driver and executors in one JVM.
 LOCAL_CONF = {"spark.driver.memory": "16g"}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "taxlens") -> SparkSession:
-    """Create or reuse a session with the job settings."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "taxlens",
+                  checkpoint: str | None = None) -> SparkSession:
+    """Create or reuse a session with the job settings.
+
+    ``checkpoint`` names the shared checkpoint folder when the launcher has not
+    set ``spark.checkpoint.dir`` already (a setting fixed at start-up).
+    """
     builder = SparkSession.builder.master(master).appName(app)
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     if master.startswith("local"):
@@ -43,16 +51,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is made
-    under the system temporary folder and registered, so that ``checkpoint()``
-    and written intermediates have a place to go.
+    On a cluster the launcher names a folder every executor can reach, and it is
+    used as it is. Only a local session that names none (a test or a laptop run)
+    gets a fresh folder of its own, registered with the context.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="taxlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from taxlens.session import build_session
+from taxlens.session import build_session, checkpoint_dir
 
 
 def data_dir(sf: str) -> str:
@@ -20,11 +20,9 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4, app="taxlens-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="taxlens-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    s = build_session("local[4]", shuffle_partitions=4, app="taxlens-tests",
+                      checkpoint=tempfile.mkdtemp(prefix="taxlens-test-ckpt-"))
+    checkpoint_dir(s)
     yield s
 
 
