@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.operators import analytics, indicator_pass, invoices, logs, monitoring, reports, screening
+from taxlens.operators import analytics, delivery, indicator_pass, invoices, logs, monitoring, reports, screening
 from taxlens.operators import indicators as ind
 from taxlens.operators import scorecard as scorecard_ops
 from taxlens.operators import warehouse as wh
@@ -187,11 +187,15 @@ def name_counterparties(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_
 def credit_dossier(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Report content for every application of a profiled enterprise, scored at ``as_of``."""
     ctx = RunContext(spark, root, shared=True)
+    return _dossier(ctx, as_of, ctx.src.loan_requests)
+
+
+def _dossier(ctx: RunContext, as_of, applications: DataFrame) -> DataFrame:
     scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
-    card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark)).drop("as_of")
+    card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark)).drop("as_of")
     names = reports.enterprise_names(ctx.lines)
     return reports.credit_dossier(
-        ctx.src.loan_requests, ctx.profile, scores, card,
+        applications, ctx.profile, scores, card,
         reports.trading_summary(ctx.monthly, ctx.purchases, ctx.filings, ctx.input_tax, ctx.profile, as_of),
         reports.two_year_amounts(ctx.monthly, ctx.lines, ctx.filings, ctx.profile, as_of),
         ind.invoice_gaps(ctx.monthly, ctx.profile, as_of),
@@ -459,3 +463,85 @@ def industry_sales_quantiles(spark: SparkSession, root: str, as_of=config.DEFAUL
 
 def tax_id_closure(spark: SparkSession, root: str) -> DataFrame:
     return analytics.tax_id_closure(Warehouse(spark, root).tax_id_moves)
+
+
+# Report delivery ------------------------------------------------------------------
+
+DEFAULT_BANK = "bank"
+
+
+def _run_secret(secret: str | None) -> str:
+    """The sealing secret: the caller's, else a fresh random one for this run only."""
+    import secrets
+
+    return secret or secrets.token_hex(16)
+
+
+def _all_reports(ctx: RunContext, today, as_of) -> DataFrame:
+    """Analysis and score reports of every application, and a post-loan report per alert."""
+    created = dt.datetime.combine(as_date(today), dt.time())
+    apps = delivery.application_reports(_dossier(ctx, as_of, ctx.src.loan_requests), created)
+    _, alerts = _alerts(ctx, today)
+    return apps.unionByName(delivery.alert_reports(alerts, reports.enterprise_names(ctx.lines), created))
+
+
+def select_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
+                   latest: bool = True) -> DataFrame:
+    return delivery.select_reports(_all_reports(RunContext(spark, root, today, shared=True), today, as_of), latest)
+
+
+def seal_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
+                 bank: str = DEFAULT_BANK, secret: str | None = None, mode: str = "GCM") -> DataFrame:
+    chosen = select_reports(spark, root, today, as_of)
+    return delivery.seal_reports(chosen, bank, _run_secret(secret), today, mode)
+
+
+def delivery_manifest(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
+                      bank: str = DEFAULT_BANK, secret: str | None = None) -> DataFrame:
+    return delivery.delivery_manifest(seal_reports(spark, root, today, as_of, bank, secret))
+
+
+def _pushed_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
+    """(decisions, reports of the pushed applications), each scored at its own chosen date."""
+    decisions = _decisions(ctx, today, config.THRESHOLDS.score_cutoff)[0]
+    decisions = ctx._keep(decisions)
+    created = dt.datetime.combine(as_date(today), dt.time())
+    apps = ctx.src.loan_requests
+    out = None
+    for d in screening.candidate_as_of(today):
+        pushed = decisions.where((F.col("outcome") == "push") & (F.col("as_of") == F.lit(d))).select("seria_id")
+        part = delivery.application_reports(_dossier(ctx, d, apps.join(pushed, "seria_id", "left_semi")), created)
+        out = part if out is None else out.unionByName(part)
+    return decisions, out
+
+
+def report_catalog(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
+                   secret: str | None = None) -> DataFrame:
+    """Catalog rows of the pushed applications' reports, with their sealed delivery details."""
+    ctx = RunContext(spark, root, today, shared=True)
+    _, made = _pushed_reports(ctx, today)
+    made = ctx._keep(made)
+    sealed = ctx._keep(delivery.seal_reports(made, bank, _run_secret(secret), today))
+    return delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
+
+
+def credit_report_run(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
+                      secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Reports of pushed applications: content, sealing per bank, catalog and manifest.
+
+    With ``out_dir`` the sealed files (bank / stage / date / enterprise), the
+    manifest and the catalog are written there. Returns the catalog.
+    """
+    import os
+
+    ctx = RunContext(spark, root, today, shared=True)
+    _, made = _pushed_reports(ctx, today)
+    made = ctx._keep(made)
+    # Sealing draws random nonces: materialise once so files, manifest and catalog agree.
+    sealed = ctx._keep(delivery.seal_reports(made, bank, _run_secret(secret), today))
+    catalog = delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
+    if out_dir:
+        delivery.write_sealed(sealed, os.path.join(out_dir, "sealed"))
+        delivery.delivery_manifest(sealed).write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
+        catalog.write.mode("overwrite").parquet(os.path.join(out_dir, "catalog"))
+    return catalog
