@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxlens import config
 from taxlens.operators import warehouse as wh
-from taxlens.session import checkpoint_dir
+from taxlens.session import materialize
 from taxlens.sources.tables import Warehouse
 
 
@@ -27,37 +27,37 @@ class RunContext:
         self.shared = shared
         self.src = Warehouse(spark, root)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str = "derived") -> DataFrame:
         """Materialize a derived table that several branches of one job read.
 
-        The table is checkpointed into the shared checkpoint folder: later plans start
+        The table is written once into the shared checkpoint folder: later plans start
         from a small leaf instead of re-deriving (and re-analysing) the whole lineage,
         and a lost executor costs a re-read, not a recomputation.
         """
         if not self.shared:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df, name)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(wh.current_receipt_lines(self.src.receipt_lines, self.src.tax_id_moves, wh.ANALYTIC_COLUMNS))
+        lines = wh.current_receipt_lines(self.src.receipt_lines, self.src.tax_id_moves, wh.ANALYTIC_COLUMNS)
+        return self._keep(lines, "lines")
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return self._keep(wh.monthly_sales_summary(self.lines))
+        return self._keep(wh.monthly_sales_summary(self.lines), "monthly")
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self._keep(wh.enterprise_profile(self.lines, self.src.tax_code_names, self.today))
+        return self._keep(wh.enterprise_profile(self.lines, self.src.tax_code_names, self.today), "profile")
 
     @cached_property
     def filings(self) -> DataFrame:
-        return self._keep(wh.clean_filings(self.src.tax_filings))
+        return self._keep(wh.clean_filings(self.src.tax_filings), "filings")
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return self._keep(wh.valid_purchases(self.src.purchase_lines))
+        return self._keep(wh.valid_purchases(self.src.purchase_lines), "purchases")
 
     @cached_property
     def input_tax(self) -> DataFrame:

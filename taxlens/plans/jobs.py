@@ -18,6 +18,7 @@ from taxlens.operators import scorecard as scorecard_ops
 from taxlens.operators import warehouse as wh
 from taxlens.functions.columns import as_date
 from taxlens.plans.context import RunContext
+from taxlens.session import materialize
 from taxlens.sources.tables import Warehouse
 
 
@@ -284,7 +285,7 @@ def loan_screening_run(spark: SparkSession, root: str, today=config.DEFAULT_TODA
         import os
 
         run_ts = run_ts or dt.datetime.combine(as_date(today), dt.time())
-        decisions = decisions.checkpoint()
+        decisions = materialize(decisions, "decisions")
         write_screening_outputs(screening.apply_decisions(ctx.src.loan_requests, decisions, run_ts), out_dir)
         for d in screening.candidate_as_of(today):
             scores = scorecard_ops.indicator_scores(_table(ctx, d))
@@ -359,7 +360,7 @@ def post_loan_monitoring(spark: SparkSession, root: str, today=config.DEFAULT_TO
     if out_dir:
         import os
 
-        alerts = alerts.checkpoint()
+        alerts = materialize(alerts, "alerts")
         alerts.write.mode("overwrite").parquet(os.path.join(out_dir, "alerts"))
         msgs = monitoring.alert_messages(alerts, monitoring.sales_momentum(ctx.lines, today),
                                          monitoring.sales_decline(ctx.lines, today))
@@ -396,7 +397,7 @@ def collector_log_job(spark: SparkSession, root: str, today=config.DEFAULT_TODAY
         stored = spark.read.parquet(store_path)
     except Exception:
         stored = None
-    merged = logs.insert_new_visits(stored, new).checkpoint()
+    merged = materialize(logs.insert_new_visits(stored, new), "visits")
     merged.write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)
 
@@ -427,7 +428,7 @@ def daily_invoice_load(spark: SparkSession, root: str, out_dir: str | None = Non
         import os
 
         invoices.landing_rejects(s.landing_records).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        merged = merged.checkpoint()
+        merged = materialize(merged, "receipt_lines")
         merged.write.mode("overwrite").parquet(os.path.join(out_dir, "receipt_lines"))
         wh.monthly_sales_summary(merged).write.mode("overwrite").parquet(os.path.join(out_dir, "monthly_sales"))
     return merged

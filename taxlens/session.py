@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster launcher may override any of them.
 JOB_CONF = {
@@ -72,3 +73,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table inside the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan only once
+    (an eager ``checkpoint()`` of an unpersisted plan runs it twice), stores it columnar
+    and compressed, and gives the optimizer real file sizes for its join choices. A lost
+    executor costs a re-read of the written files, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

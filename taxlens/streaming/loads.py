@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 
 from taxlens.operators import invoices, logs
 from taxlens.operators import warehouse as wh
+from taxlens.session import materialize
 
 LANDING_SCHEMA = StructType([
     StructField("batch_day", DateType()),
@@ -182,7 +183,8 @@ def _refresh_summary(spark: SparkSession, state_dir: str, batch_lines: DataFrame
         F.lit(None).cast("string").alias("ent_tax_id"), F.lit(None).cast("string").alias("buy_ent_nm"),
         "receipt_mon", F.lit(None).cast("decimal(28,2)").alias("amount"))
     # Materialise before writing: the output replaces partitions this plan reads.
-    out = refreshed.select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount").unionByName(placeholders).checkpoint()
+    out = materialize(refreshed.select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount").unionByName(placeholders),
+                      "summary-refresh")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("receipt_mon").parquet(
         os.path.join(state_dir, "summary"))
     touched.unpersist()
