@@ -73,3 +73,20 @@ def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = No
     """
     path = os.path.join(base, f"snapshot-{uuid.uuid4().hex}")
     return write_table(df, path, partition_by)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+              partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read an operational table (applications, loans, pushes) over JDBC in parallel.
+
+    The read is split into ``partitions`` ranges of ``partition_column`` between
+    ``lower`` and ``upper`` so that no single task pulls the whole table; rows outside
+    the range still arrive, in the first and last ranges.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10000) -> None:
+    """Append rows to an operational table in batches (one connection per task, not per row)."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties or {})
