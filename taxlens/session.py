@@ -18,6 +18,9 @@ JOB_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # File decoding hands whole uploads to Python in Arrow batches; a small batch keeps
+    # a task's memory to a few files however many files a partition holds.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.files.maxPartitionBytes": "256m",
     # The keep-the-newest windows (row_number = 1 per line or filing key) mostly see
     # one row per key, so a map-side partial limit would sort the whole fact table
