@@ -15,9 +15,12 @@ from taxlens.sources.tables import Warehouse
 class RunContext:
     """The conformed inputs every job starts from.
 
-    Each property is a lazy DataFrame; nothing runs until a job acts. Jobs that use
-    one derived table several times (the scorecard, the screening run) may persist
-    or checkpoint it; single-output jobs let Catalyst reuse the shared exchanges.
+    Each property is a lazy DataFrame; nothing runs until a job acts. A job with one
+    output is one plan, in which the optimizer reuses the exchange of a derived table
+    that several branches read (the current lines feed the monthly summary, the
+    profile and the main-product sums). A job that acts several times (writes its
+    outputs, then returns them) sets ``shared`` so that each derived table is written
+    once to the checkpoint folder and read back by every action.
     """
 
     def __init__(self, spark: SparkSession, root: str, today=config.DEFAULT_TODAY, shared: bool = False):

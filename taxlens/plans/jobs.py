@@ -121,7 +121,7 @@ def _tables(ctx: RunContext, dates) -> DataFrame:
 
 
 def indicator_table(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    return _table(RunContext(spark, root, shared=True), as_of)
+    return _table(RunContext(spark, root), as_of)
 
 
 def indicator_scores(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -136,7 +136,7 @@ def scorecard(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, weight
 def score_history_append(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, run_ts=None,
                          history_path: str | None = None) -> DataFrame:
     """This run's wide score rows; with ``history_path``, the history is rewritten with them (idempotent)."""
-    ctx = RunContext(spark, root, shared=True)
+    ctx = RunContext(spark, root, shared=bool(history_path))
     run_ts = run_ts or dt.datetime.combine(config.DEFAULT_TODAY, dt.time())
     scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
     card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark))
@@ -187,7 +187,7 @@ def name_counterparties(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_
 
 def credit_dossier(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Report content for every application of a profiled enterprise, scored at ``as_of``."""
-    ctx = RunContext(spark, root, shared=True)
+    ctx = RunContext(spark, root)
     return _dossier(ctx, as_of, ctx.src.loan_requests)
 
 
@@ -343,11 +343,11 @@ def _alerts(ctx: RunContext, today):
 
 
 def risk_alerts(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) -> DataFrame:
-    return _alerts(RunContext(spark, root, today, shared=True), today)[1]
+    return _alerts(RunContext(spark, root, today), today)[1]
 
 
 def industry_risk_board(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) -> DataFrame:
-    ctx = RunContext(spark, root, today, shared=True)
+    ctx = RunContext(spark, root, today)
     watch, alerts = _alerts(ctx, today)
     return monitoring.industry_risk_board(watch, alerts, ctx.profile)
 
@@ -355,7 +355,7 @@ def industry_risk_board(spark: SparkSession, root: str, today=config.DEFAULT_TOD
 def post_loan_monitoring(spark: SparkSession, root: str, today=config.DEFAULT_TODAY,
                          out_dir: str | None = None) -> DataFrame:
     """All alerts; with ``out_dir`` the alert table and one message per borrower are written."""
-    ctx = RunContext(spark, root, today, shared=True)
+    ctx = RunContext(spark, root, today, shared=bool(out_dir))
     _, alerts = _alerts(ctx, today)
     if out_dir:
         import os
@@ -488,7 +488,7 @@ def _all_reports(ctx: RunContext, today, as_of) -> DataFrame:
 
 def select_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
                    latest: bool = True) -> DataFrame:
-    return delivery.select_reports(_all_reports(RunContext(spark, root, today, shared=True), today, as_of), latest)
+    return delivery.select_reports(_all_reports(RunContext(spark, root, today), today, as_of), latest)
 
 
 def seal_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
@@ -519,7 +519,7 @@ def _pushed_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
 def report_catalog(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
                    secret: str | None = None) -> DataFrame:
     """Catalog rows of the pushed applications' reports, with their sealed delivery details."""
-    ctx = RunContext(spark, root, today, shared=True)
+    ctx = RunContext(spark, root, today)
     _, made = _pushed_reports(ctx, today)
     made = ctx._keep(made)
     sealed = ctx._keep(delivery.seal_reports(made, bank, _run_secret(secret), today))
@@ -535,7 +535,7 @@ def credit_report_run(spark: SparkSession, root: str, today=config.DEFAULT_TODAY
     """
     import os
 
-    ctx = RunContext(spark, root, today, shared=True)
+    ctx = RunContext(spark, root, today, shared=bool(out_dir))
     _, made = _pushed_reports(ctx, today)
     made = ctx._keep(made)
     # Sealing draws random nonces: materialise once so files, manifest and catalog agree.
