@@ -90,14 +90,17 @@ def _has_batches(spark: SparkSession, state_dir: str, table: str) -> bool:
     return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(hpath))
 
 
-def _batches(spark: SparkSession, state_dir: str, table: str, schema: StructType, below: int | None = None):
-    """Rows added by committed batches (all, or those with batch_id < ``below``); None when there are none."""
+def _batches(spark: SparkSession, state_dir: str, table: str, schema: StructType, below: int | None = None,
+             above: int | None = None):
+    """Rows added by batches with ``above`` < batch_id < ``below`` (either bound optional); None when none exist."""
     if not _has_batches(spark, state_dir, table):
         return None
     with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     df = spark.read.schema(with_batch).parquet(os.path.join(state_dir, table))
     if below is not None:
         df = df.where(F.col("batch_id") < below)
+    if above is not None:
+        df = df.where(F.col("batch_id") > above)
     return df.drop("batch_id")
 
 
@@ -131,20 +134,71 @@ LANDING_LINE_SCHEMA = StructType([
 ])
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def _compacted(spark: SparkSession, state_dir: str):
+    """(newest compacted base with merge provenance, last batch id it holds), or (None, -1)."""
+    done = [int(n.split("=", 1)[1]) for n in _children(spark, os.path.join(state_dir, "base"))
+            if n.startswith("upto=") and _exists(spark, os.path.join(state_dir, "base", n))]
+    if not done:
+        return None, -1
+    upto = max(done)
+    base = spark.read.schema(LANDING_LINE_SCHEMA).parquet(os.path.join(state_dir, "base", f"upto={upto}"))
+    return base, upto
+
+
 def merged_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: DataFrame, tax_id_moves: DataFrame,
                          below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Current line table: stored lines merged with every committed batch (or those before ``below``).
 
-    With ``keys``, only lines with those keys are merged: the versions of other keys
-    cannot change the winner of these, so the merge window sees just the batch's keys.
+    The stored lines are the newest compacted base when there is one (it already holds
+    the batches up to its mark), else ``receipt_lines``. With ``keys``, only lines with
+    those keys are merged: the versions of other keys cannot change the winner of these,
+    so the merge window sees just the batch's keys.
     """
-    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below)
+    base, upto = _compacted(spark, state_dir)
+    if base is not None:
+        if below is not None and below <= upto:
+            raise ValueError(f"state before batch {below} was compacted away (base holds batches up to {upto})")
+        receipt_lines = base
+    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
     if keys is not None:
         receipt_lines = receipt_lines.join(keys, list(wh.LINE_KEY), "left_semi")
         added = added.join(keys, list(wh.LINE_KEY), "left_semi") if added is not None else None
     if added is None:
-        return wh.current_receipt_lines(receipt_lines, tax_id_moves)
-    return wh.remap_tax_ids(invoices.merge_lines(receipt_lines, added), tax_id_moves).select(*wh.LINE_COLUMNS)
+        if base is None:
+            return wh.current_receipt_lines(receipt_lines, tax_id_moves)
+        return wh.remap_tax_ids(base.select(*wh.LINE_COLUMNS), tax_id_moves).select(*wh.LINE_COLUMNS)
+    merged = invoices.merge_lines(receipt_lines, added)
+    return wh.remap_tax_ids(merged, tax_id_moves).select(*wh.LINE_COLUMNS)
+
+
+def compact_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: DataFrame) -> int:
+    """Fold the committed batch outputs into a new base snapshot; returns the last batch id it holds.
+
+    Reads stay proportional to the base plus the batches since the last compaction
+    instead of growing with every batch ever loaded. Only batches the stream has
+    committed are folded, so a batch being replayed is never inside a base. Earlier
+    bases and batch outputs are left in place (a reader may still use them).
+    """
+    base, upto = _compacted(spark, state_dir)
+    committed = [int(n) for n in _children(spark, os.path.join(state_dir, "_offsets", "commits")) if n.isdigit()]
+    last = max(committed, default=-1)
+    if last <= upto:
+        return upto
+    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below=last + 1, above=upto)
+    stored = base if base is not None else receipt_lines
+    merged = invoices.merge_lines(stored, added, keep_provenance=True) if added is not None else stored
+    merged.select(*LANDING_LINE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+        os.path.join(state_dir, "base", f"upto={last}"))
+    return last
 
 
 def stored_monthly_summary(spark: SparkSession, state_dir: str) -> DataFrame:
