@@ -37,8 +37,14 @@ def enterprise_profile(spark: SparkSession, root: str, today=config.DEFAULT_TODA
     return RunContext(spark, root, today).profile
 
 
-def clean_filings(spark: SparkSession, root: str) -> DataFrame:
-    return wh.clean_filings(Warehouse(spark, root).tax_filings)
+def clean_filings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Deduplicated filing index; with ``out_dir`` the rows whose period cannot be read go to its quarantine."""
+    good, bad = wh.clean_filings_with_rejects(Warehouse(spark, root).tax_filings)
+    if out_dir:
+        import os
+
+        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "filing_quarantine"))
+    return good
 
 
 def clean_purchases(spark: SparkSession, root: str) -> DataFrame:
