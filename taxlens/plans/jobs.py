@@ -197,8 +197,13 @@ def credit_dossier(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -
     return _dossier(ctx, as_of, ctx.src.loan_requests)
 
 
-def _dossier(ctx: RunContext, as_of, applications: DataFrame) -> DataFrame:
-    scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
+def _dossier(ctx: RunContext, as_of, applications: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Dossier rows of ``applications`` at ``as_of``; ``scores`` may hold indicator scores already
+    computed for several dates (the rows of ``as_of`` are used)."""
+    if scores is None:
+        scores = scorecard_ops.indicator_scores(_table(ctx, as_of))
+    else:
+        scores = scores.where(F.col("as_of") == F.lit(as_date(as_of)))
     card = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark)).drop("as_of")
     names = reports.enterprise_names(ctx.lines)
     return reports.credit_dossier(
@@ -236,11 +241,15 @@ def scorecards_at(ctx: RunContext, dates, weights: dict | None = None) -> DataFr
     return scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark, weights))
 
 
-def _decisions(ctx: RunContext, today, cutoff):
+def _decisions(ctx: RunContext, today, cutoff, scores: DataFrame | None = None):
+    """(decisions, scorecards at both candidate dates); ``scores`` reuses indicator scores of those dates."""
     pending = screening.pending_applications(ctx.src.loan_requests)
     cont = screening.continuity_gate(pending, ctx.lines, today)
     fresh = screening.freshness_gate(cont, ctx.filings, today)
-    cards = scorecards_at(ctx, screening.candidate_as_of(today))
+    if scores is None:
+        cards = scorecards_at(ctx, screening.candidate_as_of(today))
+    else:
+        cards = scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(ctx.spark))
     return screening.loan_decisions(pending, cont, fresh, cards, cutoff), cards
 
 
@@ -509,15 +518,20 @@ def delivery_manifest(spark: SparkSession, root: str, today=config.DEFAULT_TODAY
 
 
 def _pushed_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
-    """(decisions, reports of the pushed applications), each scored at its own chosen date."""
-    decisions = _decisions(ctx, today, config.THRESHOLDS.score_cutoff)[0]
-    decisions = ctx._keep(decisions)
+    """(decisions, reports of the pushed applications), each scored at its own chosen date.
+
+    The indicator scores of both candidate dates are computed once and serve both the
+    decisions and the dossiers.
+    """
+    scores = ctx._keep(scorecard_ops.indicator_scores(_tables(ctx, screening.candidate_as_of(today))), "scores")
+    decisions = ctx._keep(_decisions(ctx, today, config.THRESHOLDS.score_cutoff, scores)[0], "decisions")
     created = dt.datetime.combine(as_date(today), dt.time())
     apps = ctx.src.loan_requests
     out = None
     for d in screening.candidate_as_of(today):
         pushed = decisions.where((F.col("outcome") == "push") & (F.col("as_of") == F.lit(d))).select("seria_id")
-        part = delivery.application_reports(_dossier(ctx, d, apps.join(pushed, "seria_id", "left_semi")), created)
+        chosen = apps.join(pushed, "seria_id", "left_semi")
+        part = delivery.application_reports(_dossier(ctx, d, chosen, scores), created)
         out = part if out is None else out.unionByName(part)
     return decisions, out
 
