@@ -90,3 +90,17 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10000) -> None:
     """Append rows to an operational table in batches (one connection per task, not per row)."""
     df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties or {})
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` on any Hadoop file system ([] when absent).
+
+    One directory listing on the driver: used to pick dated folders before a scan, so
+    that a scan never lists the whole tree below them.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

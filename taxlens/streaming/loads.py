@@ -35,6 +35,7 @@ from pyspark.sql.types import (
 from taxlens.operators import invoices, logs
 from taxlens.operators import warehouse as wh
 from taxlens.session import materialize
+from taxlens.sources.tables import child_names
 
 LANDING_SCHEMA = StructType([
     StructField("batch_day", DateType()),
@@ -82,12 +83,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _has_batches(spark: SparkSession, state_dir: str, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, table))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(hpath))
+    return any(n.startswith("batch_id=") for n in child_names(spark, os.path.join(state_dir, table)))
 
 
 def _batches(spark: SparkSession, state_dir: str, table: str, schema: StructType, below: int | None = None,
@@ -134,18 +130,9 @@ LANDING_LINE_SCHEMA = StructType([
 ])
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
 def _compacted(spark: SparkSession, state_dir: str):
     """(newest compacted base with merge provenance, last batch id it holds), or (None, -1)."""
-    done = [int(n.split("=", 1)[1]) for n in _children(spark, os.path.join(state_dir, "base"))
+    done = [int(n.split("=", 1)[1]) for n in child_names(spark, os.path.join(state_dir, "base"))
             if n.startswith("upto=") and _exists(spark, os.path.join(state_dir, "base", n))]
     if not done:
         return None, -1
@@ -189,7 +176,7 @@ def compact_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: Da
     bases and batch outputs are left in place (a reader may still use them).
     """
     base, upto = _compacted(spark, state_dir)
-    committed = [int(n) for n in _children(spark, os.path.join(state_dir, "_offsets", "commits")) if n.isdigit()]
+    committed = [int(n) for n in child_names(spark, os.path.join(state_dir, "_offsets", "commits")) if n.isdigit()]
     last = max(committed, default=-1)
     if last <= upto:
         return upto
