@@ -20,6 +20,7 @@ from taxlens.functions.columns import (
     valid_purchase,
     valid_sale,
 )
+from taxlens.functions.dedupe import first_per_key
 
 LINE_KEY = ("invoice_code", "invoice_no", "line_no")
 LINE_COLUMNS = (
@@ -62,13 +63,8 @@ def current_receipt_lines(receipt_lines: DataFrame, tax_id_moves: DataFrame, col
         order.append(F.col("receipt_flg").desc_nulls_last())
     if "amount" in keep:
         order.append(F.col("amount").desc_nulls_last())
-    w = Window.partitionBy(*LINE_KEY).orderBy(*order, *rest)
-    newest = (
-        receipt_lines.select(*keep, *(["loaded_at"] if "loaded_at" not in keep else []))
-        .withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") == 1)
-        .drop("__rn")
-    )
+    newest = first_per_key(receipt_lines.select(*keep, *(["loaded_at"] if "loaded_at" not in keep else [])),
+                           LINE_KEY, [*order, *rest])
     out = remap_tax_ids(newest, tax_id_moves) if "ent_tax_id" in keep else newest
     return out.select(*[c for c in LINE_COLUMNS if c in columns])
 
@@ -184,10 +180,8 @@ FILING_KEY = ("ent_tax_id", "seq", "item_nm", "begin_txt", "end_txt")
 
 def first_filings(tax_filings: DataFrame) -> DataFrame:
     """One row per filing key: the earliest load wins; ties keep the smaller tax_amt (null last)."""
-    w = Window.partitionBy(*FILING_KEY).orderBy(
-        F.col("loaded_at").asc_nulls_last(), F.col("tax_amt").asc_nulls_last(), F.col("filed_on").asc_nulls_last()
-    )
-    return tax_filings.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    order = [F.col("loaded_at").asc_nulls_last(), F.col("tax_amt").asc_nulls_last(), F.col("filed_on").asc_nulls_last()]
+    return first_per_key(tax_filings, FILING_KEY, order)
 
 
 def split_filing_periods(filings: DataFrame) -> tuple[DataFrame, DataFrame]:

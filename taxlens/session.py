@@ -22,10 +22,6 @@ JOB_CONF = {
     # a task's memory to a few files however many files a partition holds.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # The keep-the-newest windows (row_number = 1 per line or filing key) mostly see
-    # one row per key, so a map-side partial limit would sort the whole fact table
-    # before the shuffle and drop almost nothing; the shuffle goes first instead.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
