@@ -517,8 +517,11 @@ def delivery_manifest(spark: SparkSession, root: str, today=config.DEFAULT_TODAY
     return delivery.delivery_manifest(seal_reports(spark, root, today, as_of, bank, secret))
 
 
-def _pushed_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
-    """(decisions, reports of the pushed applications), each scored at its own chosen date.
+SCORED_OUTCOMES = ("push", "low_score")
+
+
+def _scored_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
+    """(decisions, reports of every application that passed the gates and was scored), each at its chosen date.
 
     The indicator scores of both candidate dates are computed once and serve both the
     decisions and the dossiers.
@@ -529,26 +532,33 @@ def _pushed_reports(ctx: RunContext, today) -> tuple[DataFrame, DataFrame]:
     apps = ctx.src.loan_requests
     out = None
     for d in screening.candidate_as_of(today):
-        pushed = decisions.where((F.col("outcome") == "push") & (F.col("as_of") == F.lit(d))).select("seria_id")
-        chosen = apps.join(pushed, "seria_id", "left_semi")
+        scored = decisions.where(F.col("outcome").isin(*SCORED_OUTCOMES) & (F.col("as_of") == F.lit(d)))
+        chosen = apps.join(scored.select("seria_id"), "seria_id", "left_semi")
         part = delivery.application_reports(_dossier(ctx, d, chosen, scores), created)
         out = part if out is None else out.unionByName(part)
     return decisions, out
 
 
+def _pushed(decisions: DataFrame, made: DataFrame) -> DataFrame:
+    """The reports of pushed applications: only these are sealed and delivered."""
+    pushed = decisions.where(F.col("outcome") == "push").select(F.col("seria_id").alias("apply_id"))
+    return made.join(pushed, "apply_id", "left_semi")
+
+
 def report_catalog(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
                    secret: str | None = None) -> DataFrame:
-    """Catalog rows of the pushed applications' reports, with their sealed delivery details."""
+    """Catalog rows of every scored application's reports; pushed ones carry their delivery details."""
     ctx = RunContext(spark, root, today, shared=True)
-    _, made = _pushed_reports(ctx, today)
+    decisions, made = _scored_reports(ctx, today)
     made = ctx._keep(made)
-    sealed = ctx._keep(delivery.seal_reports(made, bank, _run_secret(secret), today))
+    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, _run_secret(secret), today))
     return delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
 
 
 def credit_report_run(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
                       secret: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Reports of pushed applications: content, sealing per bank, catalog and manifest.
+    """Report run: content for every scored application, sealing per bank for the pushed ones,
+    the catalog of all and the manifest of what was sealed.
 
     With ``out_dir`` the sealed files (bank / stage / date / enterprise), the
     manifest and the catalog are written there. Returns the catalog.
@@ -556,10 +566,10 @@ def credit_report_run(spark: SparkSession, root: str, today=config.DEFAULT_TODAY
     import os
 
     ctx = RunContext(spark, root, today, shared=True)
-    _, made = _pushed_reports(ctx, today)
+    decisions, made = _scored_reports(ctx, today)
     made = ctx._keep(made)
     # Sealing draws random nonces: materialise once so files, manifest and catalog agree.
-    sealed = ctx._keep(delivery.seal_reports(made, bank, _run_secret(secret), today))
+    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, _run_secret(secret), today))
     catalog = delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
     if out_dir:
         delivery.write_sealed(sealed, os.path.join(out_dir, "sealed"))
