@@ -126,9 +126,22 @@ def open_sealed(sealed: DataFrame, secret: str) -> DataFrame:
 
 
 def write_sealed(sealed: DataFrame, root: str) -> None:
-    """Write sealed reports under ``root`` laid out as bank / stage / date / enterprise folders."""
+    """Write sealed reports under ``root`` laid out as bank / stage / date / enterprise folders.
+
+    Each date folder then gets an empty ``_<date>_OK`` marker, written after its reports,
+    that tells a receiver the folder is complete (the leading underscore keeps Spark
+    readers from taking it for data). The folders are few (banks x stages x run dates),
+    so their list is the only thing brought to the driver.
+    """
     sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bank_nm", "stage", "run_date", "folder").parquet(root)
+    spark = sealed.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for r in sealed.select("bank_nm", "stage", "run_date").distinct().collect():
+        marker = jvm.org.apache.hadoop.fs.Path(
+            f"{root.rstrip('/')}/bank_nm={r.bank_nm}/stage={r.stage}/run_date={r.run_date}/_{r.run_date}_OK")
+        marker.getFileSystem(conf).create(marker, True).close()
 
 
 def delivery_manifest(sealed: DataFrame) -> DataFrame:

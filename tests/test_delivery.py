@@ -78,3 +78,15 @@ def test_catalog_has_a_row_per_application_and_type(spark, reports):
     assert rows[("A1", "1")].dest_file_path.endswith("甲公司_20191010_analysis.enc")
     assert rows[("A1", "0")].size == 32
     assert rows[("A3", "1")].dest_file_path is None and rows[("A3", "1")].push_time is None
+
+
+def test_written_deliveries_are_laid_out_with_a_marker_per_date(spark, reports, tmp_path):
+    sealed = delivery.seal_reports(reports, "bankA", SECRET, dt.date(2019, 10, 10)).persist()
+    delivery.write_sealed(sealed, str(tmp_path))
+    day = tmp_path / "bank_nm=bankA" / "stage=pre_loan" / "run_date=2019-10-10"
+    assert (day / "_2019-10-10_OK").exists()
+    assert (day / "folder=甲公司").is_dir()
+    assert (tmp_path / "bank_nm=bankA" / "stage=post_loan" / "run_date=2019-10-10" / "_2019-10-10_OK").exists()
+    back = spark.read.parquet(str(tmp_path))
+    assert back.count() == len(REPORTS)
+    sealed.unpersist()
