@@ -203,6 +203,23 @@ def _init_summary(spark: SparkSession, state_dir: str, receipt_lines: DataFrame,
     start.write.mode("overwrite").partitionBy("receipt_mon").parquet(path)
 
 
+def _keys_in_groups(spark: SparkSession, state_dir: str, receipt_lines: DataFrame, tax_id_moves: DataFrame,
+                    below: int, groups: DataFrame) -> DataFrame:
+    """Line keys with any version (stored, compacted or from batches before ``below``) whose remapped
+    seller and month fall in ``groups`` (ent_tax_id, receipt_mon)."""
+    base, upto = _compacted(spark, state_dir)
+    stored = base if base is not None else receipt_lines
+    cols = [*wh.LINE_KEY, "ent_tax_id", "receipt_date"]
+    versions = stored.select(*cols)
+    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
+    if added is not None:
+        versions = versions.unionByName(added.select(*cols))
+    versions = wh.remap_tax_ids(versions, tax_id_moves).withColumn(
+        "receipt_mon", F.date_format("receipt_date", "yyyy-MM"))
+    hit = invoices.join_null_safe(versions, groups, ["ent_tax_id", "receipt_mon"], "left_semi")
+    return hit.select(*wh.LINE_KEY).distinct()
+
+
 def _refresh_summary(spark: SparkSession, state_dir: str, batch_lines: DataFrame, batch_id: int,
                      receipt_lines: DataFrame, tax_id_moves: DataFrame) -> None:
     """Recompute the enterprise-months batch ``batch_id`` touched and rewrite only their month partitions.
@@ -215,7 +232,9 @@ def _refresh_summary(spark: SparkSession, state_dir: str, batch_lines: DataFrame
     before = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id, keys=keys)
     after_keys = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=keys)
     touched = invoices.touched_months(before, after_keys, keys).persist()
-    after = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1)
+    # Only keys with a version in a touched group can have their winner there: merge just those.
+    hit = _keys_in_groups(spark, state_dir, receipt_lines, tax_id_moves, batch_id + 1, touched)
+    after = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=hit)
     months = touched.select("receipt_mon").distinct()
     stored = invoices.join_null_safe(stored_monthly_summary(spark, state_dir), months, ["receipt_mon"], "left_semi")
     refreshed = invoices.refresh_monthly(stored, after, touched, wh.monthly_sales_summary)
