@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxlens.llm.block_naming import exact_copies
 from taxlens.llm.mixing import mix_sources
+from taxlens.llm.packing import pack_documents
+from taxlens.llm.page_text import extract_pages
+from taxlens.llm.quality_rules import judge_quality
+from taxlens.llm.secret_scan import scan_secrets
 from taxlens.llm.sharding import balanced_shards
 
 
@@ -26,3 +30,23 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix with target source shares takes."""
     return mix_sources(_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Basic counts of every document and whether it reads like ordinary prose."""
+    return judge_quality(_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold keys, tokens and other credentials."""
+    return scan_secrets(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    return pack_documents(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, root, "pages"))
