@@ -11,6 +11,8 @@ from taxlens.llm.page_text import extract_pages
 from taxlens.llm.quality_rules import judge_quality
 from taxlens.llm.secret_scan import scan_secrets
 from taxlens.llm.sharding import balanced_shards
+from taxlens.llm.shingle_join import similar_documents
+from taxlens.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +52,13 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(_table(spark, root, "pages"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones."""
+    return toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return similar_documents(_table(spark, root, "documents"), words=3, percent=90)
