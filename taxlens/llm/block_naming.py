@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxlens.session import materialize
@@ -80,6 +80,11 @@ def _named(keyed: DataFrame) -> DataFrame:
     return rows.select("row", "doc_id", "sha", "blocks", "left_blocks", "pos", (F.col("base") + F.col("local")).alias("name"))
 
 
+def normal_bytes(text: str) -> Column:
+    """The text in UTF-8 with each run of white space as one space; null is empty."""
+    return F.encode(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE, " "), "UTF-8")
+
+
 def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group documents whose texts are equal once each run of white space is one space.
 
@@ -88,8 +93,7 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bl
     counts as empty. Null ids sort last. Of repeated rows with the same id exactly one is
     kept. Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
-    normal = F.encode(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE, " "), "UTF-8")
-    whole = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), normal.alias("bytes"))
+    whole = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), normal_bytes(text).alias("bytes"))
     counted = whole.select("row", "doc_id", "bytes", F.unhex(F.sha2("bytes", 256)).alias("sha"),
                            F.greatest(F.ceil(F.length("bytes") / F.lit(block_bytes)), F.lit(1)).alias("blocks"))
     blocks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("pos")).select(

@@ -67,14 +67,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     of the whole table; a target stops at three times its source's size and the excess is
     shared again. A block has 1,024 words, or a thousandth of the smallest source if that is
     less. Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``,
-    ``target``, ``taken`` (repeats counted, at most three times the size) and
-    ``taken_by_shard``. All but two documents of a source are taken whole or not at all
+    ``target``, ``taken`` (repeats counted, at most three times the size),
+    ``taken_by_shard`` and ``content`` (xxhash64 of the text). All but two documents of a source are taken whole or not at all
     in a round. Documents without words have size 0 and are never taken. The driver holds
     one row per source. Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     sized = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        F.xxhash64(text).alias("content"))
     order = [F.col("source").asc_nulls_last(), F.xxhash64(F.col("doc_id"), F.lit(seed)), F.col("doc_id"), F.col("row")]
     placed = materialize(running_totals(sized, order, "size", within=["source"]), "streams")
     sizes = sorted(placed.groupBy("source").agg(F.sum("size").alias("size")).collect(),
@@ -96,4 +97,4 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
         "upto", F.when(F.col("size") > 0, upto).otherwise(F.array_repeat(F.lit(0).cast("long"), shards)))
     return taken.select(
         "doc_id", "size", "source_size", "target", F.element_at("upto", -1).alias("taken"),
-        F.transform("upto", lambda n, k: n - F.when(k > 0, F.get("upto", k - 1)).otherwise(0)).alias("taken_by_shard"))
+        F.transform("upto", lambda n, k: n - F.when(k > 0, F.get("upto", k - 1)).otherwise(0)).alias("taken_by_shard"), "content")

@@ -28,7 +28,9 @@ from taxlens.session import materialize
 WORDS = 5
 PERCENT = 80
 MISSED = 1e-9
-COLUMN_BLOCKS = 8
+# The product is made over 2 to this power column blocks, for so many pairs at once.
+BLOCK_BITS = 2
+PAIRS_AT_ONCE = 1000
 
 
 def tile_shape(percent: int) -> tuple[int, int]:
@@ -103,22 +105,36 @@ def _sets(width: int):
 
 def _overlap_reaches(percent: int):
     """Keep pairs whose overlap, added up over column blocks, reaches the bound that follows from their sizes."""
+    def parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pair number, column and key (both in one number, so that all pairs merge at once) of each entry."""
+        sizes = column.value_lengths().to_numpy()
+        pair, gram = np.repeat(np.arange(len(sizes)), sizes), column.flatten().to_numpy().view(np.uint64)
+        block = (gram >> np.uint64(64 - BLOCK_BITS)).astype(np.int64)
+        return pair, block, pair.astype(np.uint64) << np.uint64(54) | gram >> np.uint64(10)
+
+    def reaches(one: pa.Array, other: pa.Array) -> np.ndarray:
+        (pair_a, block_a, key_a), (pair_b, block_b, key_b) = parts(one), parts(other)
+        n, blocks = len(one), 1 << BLOCK_BITS
+        left_a, left_b = (np.bincount(p * blocks + b, minlength=n * blocks).reshape(n, blocks)[:, ::-1].cumsum(1)[:, ::-1]
+                          for p, b in ((pair_a, block_a), (pair_b, block_b)))
+        # 100 x shared >= percent x (|a| + |b| - shared)
+        needed = -(-percent * (left_a[:, 0] + left_b[:, 0]) // (100 + percent))
+        shared = np.zeros(n, np.int64)
+        for k in range(blocks):
+            alive = shared + np.minimum(left_a[:, k], left_b[:, k]) >= needed
+            columns, entries = key_a[(block_a == k) & alive[pair_a]], (block_b == k) & alive[pair_b]
+            if len(columns):
+                at = np.searchsorted(columns, key_b[entries])
+                equal = columns[np.minimum(at, len(columns) - 1)] == key_b[entries]
+                shared += np.bincount(pair_b[entries][equal], minlength=n)
+        return shared >= needed
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.linspace(0, 2.0 ** 64, COLUMN_BLOCKS + 1)[1:-1].astype(np.uint64)
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                a, b = (x.values.to_numpy().view(np.uint64) for x in (one, other))
-                # 100 x shared >= percent x (|a| + |b| - shared)
-                needed = -(-percent * (len(a) + len(b)) // (100 + percent))
-                cut_a, cut_b = ([0, *np.searchsorted(x, edges), len(x)] for x in (a, b))
-                shared = 0
-                for k in range(COLUMN_BLOCKS):
-                    if shared + min(len(a) - cut_a[k], len(b) - cut_b[k]) < needed:
-                        break
-                    shared += len(np.intersect1d(a[cut_a[k]:cut_a[k + 1]], b[cut_b[k]:cut_b[k + 1]], assume_unique=True))
-                linked.append(shared >= needed)
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(linked)) for c in ("low", "high")], names=["low", "high"])
+            for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(at, PAIRS_AT_ONCE)
+                linked = pa.array(reaches(part.column("one"), part.column("other")))
+                yield pa.RecordBatch.from_arrays([part.column(c).filter(linked) for c in ("low", "high")], names=["low", "high"])
     return run
 
 
@@ -159,7 +175,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     one without words, or null, has none and is linked with nothing. Returns one row per
     input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id of the
     component, itself included) and ``kept``: whether it is the one to keep of its
-    component (of repeated rows with the smallest id, exactly one). Other columns are
+    component (of repeated rows with the smallest id, exactly one), and ``content``, the
+    xxhash64 of the text, which with ``doc_id`` finds the row again. Other columns are
     ignored; an empty table gives an empty result.
     """
     orders, keys = tile_shape(percent)
@@ -206,10 +223,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             roots = _merge(roots, materialize(ends.distinct(), "ends"))
         # A row that all others of its tile were compared to is done there.
         tiles = tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node")
-        heads *= 4
+        heads *= 8
 
     of_set = nodes.join(roots.select("node", "root"), "node").select(*same, "root")
     joined = rows.drop("tiles").join(of_set, same, "left").withColumn("root", F.coalesce("root", -1 - F.col("row")))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("row").alias("row"))
     best = joined.groupBy("root").agg(F.min(rank).alias("first"))
-    return joined.join(best, "root").select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+    return joined.join(best, "root").select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "content")

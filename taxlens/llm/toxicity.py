@@ -27,7 +27,7 @@ MOST_TERMS = 4_000
 NEIGHBOURS = 40
 BLOCK = 64
 # Weight of the overall toxic share in each vote, in neighbours of full weight.
-PRIOR_VOTES = 1.0
+PRIOR_VOTES = 0.1
 # Beginnings of words that count as terms of their own, so that inflected forms match.
 STEM_LENGTHS = (4, 5, 6, 7)
 LEAST_TOXIC_TEXTS = 4
@@ -70,7 +70,7 @@ def _term_counts(vocabulary: dict[str, int]):
         for batch in batches:
             rows = [sorted(Counter(t for w in WORD.findall((text.as_py() or "").lower()) for t in known[w]).items()) for text in batch.column("text")]
             lists = [pa.array([[pair[k] for pair in row] for row in rows], pa.list_(pa.int32())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], names=["doc_id", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), *lists], names=["doc_id", "content", "terms", "counts"])
 
     return run
 
@@ -147,12 +147,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     Labels of held-out rows (crc32 of the id as text divisible by 5) are never used. At most
     ``examples`` labelled rows of each class are learned from, those with the lowest hash of
     their id; they are weighted so that the classes keep their true ratio. Inverse document
-    frequencies come from all of ``docs``. ``evidence`` lists up to three nearest examples.
+    frequencies come from all of ``docs``. ``evidence`` lists up to three nearest examples; ``content`` is the
+    xxhash64 of the text, which with ``doc_id`` finds the row again.
     A null text is empty, null labels and labels without a text are ignored, and repeated
     rows score alike. Without labels every score is 0. Other columns are ignored.
     """
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
-    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).filter(
         F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held)
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -171,7 +172,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     vocabulary = {r["term"]: k for k, r in enumerate(best.select("term").collect())}
 
     kind = chosen.schema["doc_id"].dataType.simpleString()
-    vectors = materialize(chosen.mapInArrow(_term_counts(vocabulary), f"doc_id {kind}, terms array<int>, counts array<int>"), "vectors")
+    vectors = materialize(chosen.mapInArrow(_term_counts(vocabulary), f"doc_id {kind}, content long, terms array<int>, counts array<int>"), "vectors")
     frequency = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     n = vectors.count()
     idf = np.array([log((n + 1) / (frequency.get(k, 0) + 1)) + 0.1 for k in range(len(vocabulary))])
@@ -191,8 +192,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
             for key in set(keys) - voted.keys():
                 voted[key] = index.vote(*key, neighbours)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([voted[k][0] for k in keys], pa.float64()), pa.array([voted[k][1] for k in keys], pa.list_(batch.column("doc_id").type))],
-                names=["doc_id", "score", "evidence"])
+                [batch.column("doc_id"), batch.column("content"), pa.array([voted[k][0] for k in keys], pa.float64()), pa.array([voted[k][1] for k in keys], pa.list_(batch.column("doc_id").type))],
+                names=["doc_id", "content", "score", "evidence"])
 
-    scored = vectors.mapInArrow(score, f"doc_id {kind}, score double, evidence array<{kind}>")
-    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+    scored = vectors.mapInArrow(score, f"doc_id {kind}, content long, score double, evidence array<{kind}>")
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence", "content")
