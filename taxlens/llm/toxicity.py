@@ -107,12 +107,12 @@ class ExampleIndex:
         query, rows = self.weigh(terms, counts), np.array(terms)
         bounds = query @ self.largest[rows]
         order = np.argsort(-bounds, kind="stable")
-        scores, least, at, size = np.zeros(len(self.ids)), 1e-9, 0, 4
-        while at < self.blocks and bounds[order[at]] >= least - 1e-6:
+        scores, least, at, size = np.zeros(len(self.ids)), 0.0, 0, 4
+        while at < self.blocks and bounds[order[at]] >= max(least - 1e-6, 1e-9):
             chunk = order[at:at + size]
             scores += self._cosines(rows, query, chunk[bounds[chunk] >= least - 1e-6])
             at, size = at + size, 4 * size
-            entries = np.flatnonzero(scores >= least - 1e-9)
+            entries = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
             entries = entries[np.argsort(-scores[entries].round(9), kind="stable")]
             reached = np.searchsorted(np.cumsum(self.toxic[entries] + self.clean[entries]), k)
             if reached < len(entries):
