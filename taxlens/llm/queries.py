@@ -8,6 +8,7 @@ from taxlens.llm.block_naming import exact_copies
 from taxlens.llm.mixing import mix_sources
 from taxlens.llm.packing import pack_documents
 from taxlens.llm.page_text import extract_pages
+from taxlens.llm.passage_dedup import repeated_passages
 from taxlens.llm.quality_rules import judge_quality
 from taxlens.llm.secret_scan import scan_secrets
 from taxlens.llm.sharding import balanced_shards
@@ -62,3 +63,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar_documents(_table(spark, root, "documents"), words=3, percent=90)
+
+
+def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What every document repeats of earlier ones, in strings of 50 bytes or more."""
+    return repeated_passages(_table(spark, root, "documents"))

@@ -27,7 +27,7 @@ MOST_TERMS = 4_000
 NEIGHBOURS = 40
 BLOCK = 64
 # Weight of the overall toxic share in each vote, in neighbours of full weight.
-PRIOR_VOTES = 0.1
+PRIOR_VOTES = 0.3
 # Beginnings of words that count as terms of their own, so that inflected forms match.
 STEM_LENGTHS = (4, 5, 6, 7)
 LEAST_TOXIC_TEXTS = 4
