@@ -21,7 +21,7 @@ from taxlens.llm.text_arrays import small_pieces, span_hashes, text_bytes
 from taxlens.session import materialize
 
 LENGTH = 50
-ANCHOR_BYTES = 18
+ANCHOR_BYTES = 26
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
