@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taxlens import config
 from taxlens.functions.columns import add_months, as_date, first_of_month
-from taxlens.session import checkpoint_dir
+from taxlens.session import materialize
 
 
 def portfolio_funnel(lines: DataFrame, filings: DataFrame, today=config.DEFAULT_TODAY,
@@ -58,7 +58,7 @@ def industry_sales_quantiles(sales_rank: DataFrame, profile: DataFrame, accuracy
                                             for i, n in enumerate(("q25", "q50", "q75"))])
 
 
-def tax_id_closure(moves: DataFrame, max_rounds: int = 64) -> DataFrame:
+def tax_id_closure(moves: DataFrame) -> DataFrame:
     """Final id of every re-registered id by pointer doubling; ids that never settle (cycles) get nulls.
 
     Each round joins the pointer table with itself, doubling the hops covered, so a
@@ -66,8 +66,6 @@ def tax_id_closure(moves: DataFrame, max_rounds: int = 64) -> DataFrame:
     falls every round while any chain is still settling; when it stops falling, what
     remains cannot reach an id that moved nowhere.
     """
-    spark = moves.sparkSession
-    checkpoint_dir(spark)
     olds = moves.select(F.col("old_tax_id").alias("__o")).distinct()
     cur = moves.select("old_tax_id", F.col("new_tax_id").alias("target"), F.lit(1).alias("hops"))
 
@@ -75,11 +73,9 @@ def tax_id_closure(moves: DataFrame, max_rounds: int = 64) -> DataFrame:
         return df.join(olds, df["target"] == olds["__o"], "left").withColumn(
             "settled", F.col("__o").isNull()).drop("__o")
 
-    cur = mark(cur).checkpoint()
+    cur = materialize(mark(cur), "moves")
     open_rows = cur.where(~F.col("settled")).count()
-    for _ in range(max_rounds):
-        if open_rows == 0:
-            break
+    while open_rows:
         nxt = cur.select(F.col("old_tax_id").alias("__k"), F.col("target").alias("__t"), F.col("hops").alias("__h"),
                          F.col("settled").alias("__s"))
         step = cur.join(nxt, (~cur["settled"]) & (cur["target"] == nxt["__k"]), "left")
@@ -88,7 +84,7 @@ def tax_id_closure(moves: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("__k").isNotNull(), F.col("__t")).otherwise(F.col("target")).alias("target"),
             F.when(F.col("__k").isNotNull(), F.col("hops") + F.col("__h")).otherwise(F.col("hops")).alias("hops"),
         )
-        step = mark(step).checkpoint()
+        step = materialize(mark(step), "moves")
         still = step.where(~F.col("settled")).count()
         cur = step
         if still >= open_rows:

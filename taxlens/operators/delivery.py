@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 REPORT_TYPE = {"analysis": "1", "score": "0"}
 STAGE = {"analysis": "pre_loan", "score": "pre_loan", "post_loan": "post_loan"}
 
+# Output folders of a report run, and the folder levels of sealed files.
+REPORT_FOLDER, SEALED_FOLDER = "reports", "sealed"
+SEALED_LAYOUT = ("bank_nm", "stage", "run_date", "folder")
+
 REPORT_COLUMNS = ("ent_tax_id", "ent_nm", "kind", "apply_id", "created_at", "payload")
 
 
@@ -134,7 +138,7 @@ def write_sealed(sealed: DataFrame, root: str) -> None:
     so their list is the only thing brought to the driver.
     """
     sealed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bank_nm", "stage", "run_date", "folder").parquet(root)
+        *SEALED_LAYOUT).parquet(root)
     spark = sealed.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -144,6 +148,11 @@ def write_sealed(sealed: DataFrame, root: str) -> None:
         marker.getFileSystem(conf).create(marker, True).close()
 
 
+def write_reports(made: DataFrame, root: str) -> None:
+    """Write report contents under ``root``, one folder per stage and kind."""
+    made.withColumn("stage", _by_kind(STAGE, F.col("kind"))).write.mode("overwrite").partitionBy("stage", "kind").parquet(root)
+
+
 def delivery_manifest(sealed: DataFrame) -> DataFrame:
     """Digest list: report name, plaintext digest and ciphertext digest per sealed report.
 
@@ -159,16 +168,17 @@ def delivery_manifest(sealed: DataFrame) -> DataFrame:
 
 
 def report_catalog(applications: DataFrame, reports: DataFrame, sealed: DataFrame | None, bank_id: str,
-                   report_root: str = "reports") -> DataFrame:
-    """A row per application and report type with product, path, size and time; pushed ones add delivery details."""
+                   report_root: str = REPORT_FOLDER, sealed_root: str = SEALED_FOLDER) -> DataFrame:
+    """A row per application and report type with product, path, size and time; pushed ones add delivery details.
+
+    Paths are the folders that :func:`write_reports` and :func:`write_sealed` write.
+    """
     kinds = reports.where(F.col("kind").isin(*REPORT_TYPE)).join(
         applications.select(F.col("seria_id").alias("apply_id"), "product_id"), "apply_id")
-    day = F.date_format("created_at", "yyyyMMdd")
     cat = kinds.select(
         "apply_id", F.col("ent_nm").alias("ent_name"), F.lit(bank_id).alias("bank_id"), "product_id",
         _by_kind(REPORT_TYPE, F.col("kind")).alias("report_type"), "kind",
-        F.concat_ws("/", F.lit(report_root), F.lit("pre_loan"),
-                    F.concat_ws("_", "ent_nm", day, "kind")).alias("path"),
+        F.concat(F.lit(f"{report_root}/stage=pre_loan/kind="), "kind").alias("path"),
         F.lit("json").alias("format"), F.octet_length("payload").cast("long").alias("size"), "created_at",
     )
     if sealed is None:
@@ -177,8 +187,7 @@ def report_catalog(applications: DataFrame, reports: DataFrame, sealed: DataFram
                           F.lit(None).cast("timestamp").alias("push_time")).drop("kind")
     dest = sealed.select(
         "apply_id", "kind",
-        F.concat_ws("/", F.lit(report_root), "bank_nm", "stage", "run_date", "folder",
-                    F.concat("report_name", F.lit(".enc"))).alias("dest_file_path"),
+        F.concat_ws("/", F.lit(sealed_root), *[F.concat(F.lit(f"{c}="), c) for c in SEALED_LAYOUT]).alias("dest_file_path"),
         F.col("sealed_size").alias("dest_file_size"), F.col("created_at").alias("push_time"),
     )
     return cat.join(dest, ["apply_id", "kind"], "left").drop("kind")

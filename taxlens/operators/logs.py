@@ -58,7 +58,9 @@ def log_files_in_window(log: DataFrame, today=config.DEFAULT_TODAY, since=None)
     t = as_date(today)
     s = as_date(since) if since is not None else t - dt.timedelta(days=1)
     d = folder_date(F.col("log_file"))
-    return log.where((d >= F.lit(s)) & (d < F.lit(t))).select("log_file", "line_no", "line")
+    # Paths begin with the day, so a plain range on them reaches the scan.
+    near = (F.col("log_file") >= s.strftime("%Y%m%d")) & (F.col("log_file") < t.strftime("%Y%m%d"))
+    return log.where(near & (d >= F.lit(s)) & (d < F.lit(t))).select("log_file", "line_no", "line")
 
 
 def log_visits(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def log_visits(lines: DataFrame) -> DataFrame:
     return visits.select(
         "log_file", "line_no", "ent_tax_id",
         F.when(F.col("__last.__seg") == F.col("__seg"),
-               F.to_timestamp(F.col("__last.__stamp"), "yyyy-MM-dd HH:mm:ss")).alias("visit_time"),
+               F.try_to_timestamp(F.col("__last.__stamp"), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("visit_time"),
         F.when(F.size(phrases) > 0, F.element_at(phrases, -1)).alias("phrase"),
         "prev1", "prev2",
     )
@@ -124,7 +126,7 @@ def first_visit_per_key(visits: DataFrame) -> DataFrame:
 
 
 def second_segment(path):
-    return F.element_at(F.split(path, "/"), 2)
+    return F.try_element_at(F.split(path, "/"), F.lit(2))
 
 
 def sales_visit_status(visits: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.functions.columns import YearWindows, money_wan
+from taxlens.functions.columns import YearWindows, add_months, as_date, money_wan
 from taxlens.operators import indicators as ind
 
 TABLE_COLUMNS = ("ent_tax_id", "rank_no", "counterparty", "amount_wan", "share")
@@ -167,6 +167,38 @@ def _table_array(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def gap_months_text(gap_months) -> object:
+    """Months such as '2019-03,2019-10' as '2019年3月，2019年10月'."""
+    return F.regexp_replace(F.regexp_replace(gap_months, r"(\d{4})-0?(\d{1,2})", "$1年$2月"), r"\s*[,，、]\s*", "，")
+
+
+def report_wording(profile, ranks: dict, summary, gaps, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Ready-made report phrases per enterprise.
+
+    ``ranks`` holds the rank tables 'sales', 'supplier', 'buyer', 'margin', 'vat' and
+    'burden' (ent_tax_id, rank, pct). The VAT phrases stay empty unless VAT was paid.
+    """
+    day = as_date(as_of)
+    out = profile.select("ent_tax_id")
+    for name, table in ranks.items():
+        out = out.join(table.select("ent_tax_id", F.col("rank").alias(f"{name}_rank"), F.col("pct").alias(f"{name}_share")), "ent_tax_id", "left")
+    out = out.join(summary.select("ent_tax_id", "vat_wan"), "ent_tax_id", "left").join(gaps, "ent_tax_id", "left")
+    rank = lambda name: F.coalesce(F.col(f"{name}_rank"), F.lit(0)).cast("long")
+    number = lambda name: F.round(F.coalesce(F.col(f"{name}_share"), F.lit(0.0)) * 100, 2)
+    percent = lambda name: F.concat(F.regexp_replace(F.format_string("%.2f", number(name)), r"(\.\d)0$", "$1"), F.lit("%"))
+    place = lambda name: F.concat(F.lit("在本地该行业排名第"), rank(name).cast("string"), F.lit("位，处于该行业前"), percent(name))
+    paid = F.coalesce(F.col("vat_wan") > 0, F.lit(False))
+    some = F.coalesce(F.col("gap_cnt") > 0, F.lit(False))
+    return out.select(
+        "ent_tax_id", F.lit(f"{add_months(day, -12).isoformat()}-{day.isoformat()}").alias("period"),
+        *[c for name in ("sales", "supplier", "buyer", "margin") for c in (rank(name).alias(f"{name}_rank"), percent(name).alias(f"{name}_pct"))],
+        F.when(paid, F.concat(F.lit("，"), place("vat"))).otherwise("").alias("vat_text"),
+        F.when(paid, place("burden")).otherwise("").alias("burden_text"),
+        F.when(some, F.format_string("有%d次", F.col("gap_cnt"))).otherwise("无").alias("gap_count"),
+        F.when(some, F.concat(F.lit("分别是"), gap_months_text(F.col("gap_months")), F.lit("。"))).otherwise("").alias("gap_text"),
+    )
+
+
 def credit_dossier(applications, profile, scores, card, facts, amounts, gaps,
                    suppliers, customers, stable_sup, stable_cus) -> DataFrame:
     """Full report content per application, as columns and one JSON document.
@@ -185,7 +217,7 @@ def credit_dossier(applications, profile, scores, card, facts, amounts, gaps,
     base = (
         applications.select("seria_id", "ent_tax_id", "product_id", "loan_amt", "ent_real_address",
                             "ent_business_staff", "ent_business_phone")
-        .join(profile.select("ent_tax_id", "ent_nm", "indu_nm", "pro_nm", "indu_ent_cnt"), "ent_tax_id")
+        .join(profile.select("ent_tax_id", "ent_nm", "indu_nm", "pro_nm", "indu_ent_cnt"), "ent_tax_id", "left")
         .join(card, "ent_tax_id", "left").join(score_arr, "ent_tax_id", "left")
         .join(facts.drop("ent_nm", "indu_nm", "pro_nm"), "ent_tax_id", "left")
         .join(amounts, "ent_tax_id", "left").join(gaps, "ent_tax_id", "left")
@@ -203,10 +235,8 @@ def credit_dossier(applications, profile, scores, card, facts, amounts, gaps,
         .withColumn("customer_heading",
                     F.when(F.col("buyer_cnt") >= 10, F.lit("前十大客户")).otherwise(F.lit("主要客户")))
         .withColumn("gap_text", F.when(F.col("gap_cnt") > 0,
-                                       F.format_string("近一年断档%d个月：%s", F.col("gap_cnt"), F.col("gap_months")))
+                                       F.format_string("近一年断档%d个月：%s", F.col("gap_cnt"), gap_months_text(F.col("gap_months"))))
                     .otherwise(F.lit("近一年无断档")))
-        .withColumn("scores", F.when(F.col("show_vat_rank"), F.col("scores")).otherwise(
-            F.filter("scores", lambda s: s["indicator"] != "I5")))
     )
     cols = [c for c in out.columns if not c.endswith("_rows")]
     out = out.select(*cols)

@@ -92,6 +92,28 @@ def scorecard(scores: DataFrame, weights: DataFrame) -> DataFrame:
     return pts.groupBy("ent_tax_id", "as_of").agg(*aggs, F.round(F.sum("points"), 2).alias("total"))
 
 
+SECTIONS = {"industry": ("I1",), "standing": ("I2", "I3", "I4", "I5", "I6", "I7"), "stability": ("I8", "I9", "I10"), "growth": ("I11", "I12", "I13")}
+
+
+def score_weights(sheets: DataFrame, requests: DataFrame, today) -> DataFrame:
+    """Weights per loan product and indicator from each product's sheet in force.
+
+    The sheet in force has the latest ``valid_from`` up to today. Of an indicator saved
+    twice the last load counts, then the larger weight; a missing one weighs 0. Products
+    without a sheet weigh all indicators alike.
+    """
+    names = [F.struct(F.lit(name).alias("indicator"), F.lit(section).alias("section")) for section, group in SECTIONS.items() for name in group]
+    products = sheets.select("product_id").unionByName(requests.select("product_id")).filter("product_id is not null").distinct()
+    valid = sheets.filter(F.col("valid_from") <= F.lit(as_date(today)))
+    last = valid.groupBy("product_id").agg(F.max("valid_from").alias("valid_from"))
+    chosen = valid.join(last, ["product_id", "valid_from"]).groupBy("product_id", "indicator").agg(
+        F.max_by("weight", F.struct("loaded_at", "weight")).alias("weight"))
+    rows = products.join(last.select("product_id", F.lit(True).alias("has_sheet")), "product_id", "left").select("*", F.inline(F.array(*names)))
+    return rows.join(chosen, ["product_id", "indicator"], "left").select(
+        "product_id", "indicator", "section",
+        F.when(F.col("has_sheet"), F.coalesce(F.col("weight").cast("double"), F.lit(0.0))).otherwise(F.lit(1.0 / len(names))).alias("weight"))
+
+
 def score_history_rows(scores: DataFrame, card: DataFrame, profile: DataFrame, run_ts) -> DataFrame:
     """One wide row per enterprise for a run: name without '?', score_1..score_13 and total."""
     wide = scores.groupBy("ent_tax_id").pivot("indicator", list(config.INDICATORS)).agg(F.first("score"))

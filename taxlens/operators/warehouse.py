@@ -109,11 +109,11 @@ def enterprise_profile(lines: DataFrame, tax_code_names: DataFrame, today=config
     ).otherwise(F.col("tax_code"))
     recent = lines.where(F.col("receipt_date") >= F.lit(start)).select(
         "ent_tax_id", "ent_nm", "ttl_amount",
-        F.concat(F.substring(code, 1, 7), F.lit("0" * 12)).alias("pro"),
+        F.substring(code, 1, 7).alias("prefix"),
     )
     # One pass over the lines; the 5-prefix sums are re-aggregated from the 7-prefix sums.
-    sums = recent.groupBy("ent_tax_id", "pro").agg(F.sum("ttl_amount").alias("amt"), F.max("ent_nm").alias("nm"))
-    sums = sums.withColumn("indu", F.concat(F.substring("pro", 1, 5), F.lit("0" * 14)))
+    sums = recent.groupBy("ent_tax_id", "prefix").agg(F.sum("ttl_amount").alias("amt"), F.max("ent_nm").alias("nm"))
+    sums = sums.withColumns({"pro": F.concat("prefix", F.lit("0" * 12)), "indu": F.concat(F.substring("prefix", 1, 5), F.lit("0" * 14))})
     # The largest amount wins, ties to the smaller prefix: the minimum of (-amount, prefix).
     best_pro = sums.groupBy("ent_tax_id").agg(
         F.min_by("pro", F.struct(-F.col("amt"), F.col("pro"))).alias("pro_tax_cd"),
@@ -122,7 +122,7 @@ def enterprise_profile(lines: DataFrame, tax_code_names: DataFrame, today=config
     per_indu = sums.groupBy("ent_tax_id", "indu").agg(F.sum("amt").alias("amt"))
     best_indu = per_indu.groupBy("ent_tax_id").agg(
         F.min_by("indu", F.struct(-F.col("amt"), F.col("indu"))).alias("indu_cd"))
-    labels = F.broadcast(tax_code_names.select("pro_tax_cd", "pro_tax_nm"))
+    labels = tax_code_names.select("pro_tax_cd", "pro_tax_nm")
     prof = best_pro.join(best_indu, "ent_tax_id")
     prof = (
         prof.join(labels.withColumnRenamed("pro_tax_cd", "indu_cd").withColumnRenamed("pro_tax_nm", "indu_nm"),

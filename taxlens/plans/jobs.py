@@ -7,6 +7,7 @@ it by name; the parameters default to the sample warehouse's run date.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from taxlens.operators import warehouse as wh
 from taxlens.functions.columns import as_date
 from taxlens.plans.context import RunContext
 from taxlens.session import materialize
-from taxlens.sources.tables import Warehouse
+from taxlens.sources.tables import Warehouse, newest_version, stored_table, write_version
 
 
 # Warehouse ------------------------------------------------------------------
@@ -41,8 +42,6 @@ def clean_filings(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Deduplicated filing index; with ``out_dir`` the rows whose period cannot be read go to its quarantine."""
     good, bad = wh.clean_filings_with_rejects(Warehouse(spark, root).tax_filings)
     if out_dir:
-        import os
-
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "filing_quarantine"))
     return good
 
@@ -154,12 +153,30 @@ def score_history_append(spark: SparkSession, root: str, as_of=config.DEFAULT_AS
 
 def write_score_history(spark: SparkSession, rows: DataFrame, history_path: str) -> None:
     """Replace this run's partition of the history (partitioned by run_ts), leaving other runs alone."""
-    rows.withColumn("run", F.date_format("run_ts", "yyyyMMddHHmmss")).write.mode("overwrite").partitionBy(
+    rows.withColumn("run", F.date_format("run_ts", "yyyyMMddHHmmssSSSSSS")).write.mode("overwrite").partitionBy(
         "run").option("partitionOverwriteMode", "dynamic").parquet(history_path)
 
 
+def score_weights(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) -> DataFrame:
+    """The indicator weights in force for every loan product."""
+    s = Warehouse(spark, root)
+    return scorecard_ops.score_weights(s.weight_sheets, s.loan_requests, today)
+
+
 # Reports ----------------------------------------------------------------------
 
+def report_wording(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Industry positions, VAT wording and gap months of every enterprise, as reports print them."""
+    ctx = RunContext(spark, root, shared=True)
+    ranks = {
+        "sales": ind.sales_rank(ctx.monthly, ctx.profile, as_of), "supplier": supplier_count_rank(spark, root, as_of),
+        "buyer": customer_count_rank(spark, root, as_of), "margin": gross_margin_rank(spark, root, as_of),
+        "vat": vat_paid_rank(spark, root, as_of), "burden": tax_burden_rank(spark, root, as_of),
+    }
+    return reports.report_wording(ctx.profile, ranks, trading_summary(spark, root, as_of), invoice_gaps(spark, root, as_of), as_of)
+
+
+
 def top_suppliers(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     return reports.top_suppliers(RunContext(spark, root).purchases, as_of, k)
 
@@ -272,18 +289,13 @@ def apply_decisions(spark: SparkSession, root: str, today=config.DEFAULT_TODAY,
 
 def write_screening_outputs(outputs: dict, out_dir: str) -> None:
     """Write the application snapshot and insert-if-new the audit, refusal and push events."""
-    import os
-
     outputs["applications"].write.mode("overwrite").parquet(os.path.join(out_dir, "applications"))
     for name, key in (("audit", ["event_id"]), ("refusals", ["seria_id", "refused_at"]), ("pushes", ["seria_id", "push_time"])):
         path = os.path.join(out_dir, name)
         new = outputs[name]
-        spark = new.sparkSession
-        try:
-            stored = spark.read.parquet(path)
-            new = new.join(stored.select(*key), key, "left_anti")
-        except Exception:
-            pass
+        stored = stored_table(new.sparkSession, path)
+        if stored is not None:
+            new = invoices.join_null_safe(new, stored, key, "left_anti")
         new.write.mode("append").parquet(path)
 
 
@@ -297,8 +309,6 @@ def loan_screening_run(spark: SparkSession, root: str, today=config.DEFAULT_TODA
     ctx = RunContext(spark, root, today, shared=True)
     decisions, cards = _decisions(ctx, today, config.THRESHOLDS.score_cutoff)
     if out_dir:
-        import os
-
         run_ts = run_ts or dt.datetime.combine(as_date(today), dt.time())
         decisions = materialize(decisions, "decisions")
         write_screening_outputs(screening.apply_decisions(ctx.src.loan_requests, decisions, run_ts), out_dir)
@@ -373,8 +383,6 @@ def post_loan_monitoring(spark: SparkSession, root: str, today=config.DEFAULT_TO
     ctx = RunContext(spark, root, today, shared=bool(out_dir))
     _, alerts = _alerts(ctx, today)
     if out_dir:
-        import os
-
         alerts = materialize(alerts, "alerts")
         alerts.write.mode("overwrite").parquet(os.path.join(out_dir, "alerts"))
         msgs = monitoring.alert_messages(alerts, monitoring.sales_momentum(ctx.lines, today),
@@ -403,18 +411,16 @@ def filing_visit_status(spark: SparkSession, root: str) -> DataFrame:
 
 def collector_log_job(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, since=None,
                       store_path: str | None = None) -> DataFrame:
-    """Classify the window's visits and insert-if-new into the visit store (when given)."""
+    """Classify the window's visits and insert-if-new into the visit store (when given).
+
+    Each run writes a new version of the store; a store that can't be read stops the run and stays as it is.
+    """
     lines = logs.log_files_in_window(Warehouse(spark, root).collector_log, today, since)
     new = logs.classified_visits(lines)
     if not store_path:
         return new
-    try:
-        stored = spark.read.parquet(store_path)
-    except Exception:
-        stored = None
-    merged = materialize(logs.insert_new_visits(stored, new), "visits")
-    merged.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    stored, number = newest_version(spark, store_path)
+    return write_version(logs.insert_new_visits(stored, new), store_path, number + 1)
 
 
 # Invoice loading ----------------------------------------------------------------
@@ -440,8 +446,6 @@ def daily_invoice_load(spark: SparkSession, root: str, out_dir: str | None = Non
     s = Warehouse(spark, root)
     merged = invoices.daily_invoice_load(s.landing_records, s.receipt_lines, s.tax_id_moves)
     if out_dir:
-        import os
-
         invoices.landing_rejects(s.landing_records).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
         merged = materialize(merged, "receipt_lines")
         merged.write.mode("overwrite").parquet(os.path.join(out_dir, "receipt_lines"))
@@ -486,13 +490,6 @@ def tax_id_closure(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_BANK = "bank"
 
 
-def _run_secret(secret: str | None) -> str:
-    """The sealing secret: the caller's, else a fresh random one for this run only."""
-    import secrets
-
-    return secret or secrets.token_hex(16)
-
-
 def _all_reports(ctx: RunContext, today, as_of) -> DataFrame:
     """Analysis and score reports of every application, and a post-loan report per alert."""
     created = dt.datetime.combine(as_date(today), dt.time())
@@ -506,15 +503,10 @@ def select_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, a
     return delivery.select_reports(_all_reports(RunContext(spark, root, today), today, as_of), latest)
 
 
-def seal_reports(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
-                 bank: str = DEFAULT_BANK, secret: str | None = None, mode: str = "GCM") -> DataFrame:
-    chosen = select_reports(spark, root, today, as_of)
-    return delivery.seal_reports(chosen, bank, _run_secret(secret), today, mode)
-
-
-def delivery_manifest(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
-                      bank: str = DEFAULT_BANK, secret: str | None = None) -> DataFrame:
-    return delivery.delivery_manifest(seal_reports(spark, root, today, as_of, bank, secret))
+def seal_reports(spark: SparkSession, root: str, secret: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF,
+                 bank: str = DEFAULT_BANK, mode: str = "GCM") -> DataFrame:
+    """The chosen reports sealed with the secret shared with the bank, stored once so that all readers see the same nonces."""
+    return materialize(delivery.seal_reports(select_reports(spark, root, today, as_of), bank, secret, today, mode), "sealed")
 
 
 SCORED_OUTCOMES = ("push", "low_score")
@@ -545,34 +537,33 @@ def _pushed(decisions: DataFrame, made: DataFrame) -> DataFrame:
     return made.join(pushed, "apply_id", "left_semi")
 
 
-def report_catalog(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
-                   secret: str | None = None) -> DataFrame:
+def report_catalog(spark: SparkSession, root: str, secret: str, today=config.DEFAULT_TODAY,
+                   bank: str = DEFAULT_BANK) -> DataFrame:
     """Catalog rows of every scored application's reports; pushed ones carry their delivery details."""
     ctx = RunContext(spark, root, today, shared=True)
     decisions, made = _scored_reports(ctx, today)
     made = ctx._keep(made)
-    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, _run_secret(secret), today))
+    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, secret, today))
     return delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
 
 
-def credit_report_run(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
-                      secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+def credit_report_run(spark: SparkSession, root: str, secret: str, today=config.DEFAULT_TODAY, bank: str = DEFAULT_BANK,
+                      out_dir: str | None = None) -> DataFrame:
     """Report run: content for every scored application, sealing per bank for the pushed ones,
     the catalog of all and the manifest of what was sealed.
 
-    With ``out_dir`` the sealed files (bank / stage / date / enterprise), the
-    manifest and the catalog are written there. Returns the catalog.
+    With ``out_dir`` the reports, the sealed files (bank / stage / date / enterprise),
+    the manifest and the catalog are written there, at the paths that the catalog names. Returns the catalog.
     """
-    import os
-
     ctx = RunContext(spark, root, today, shared=True)
     decisions, made = _scored_reports(ctx, today)
     made = ctx._keep(made)
     # Sealing draws random nonces: materialise once so files, manifest and catalog agree.
-    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, _run_secret(secret), today))
+    sealed = ctx._keep(delivery.seal_reports(_pushed(decisions, made), bank, secret, today))
     catalog = delivery.report_catalog(ctx.src.loan_requests, made, sealed, bank)
     if out_dir:
-        delivery.write_sealed(sealed, os.path.join(out_dir, "sealed"))
+        delivery.write_reports(made, os.path.join(out_dir, delivery.REPORT_FOLDER))
+        delivery.write_sealed(sealed, os.path.join(out_dir, delivery.SEALED_FOLDER))
         delivery.delivery_manifest(sealed).write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
         catalog.write.mode("overwrite").parquet(os.path.join(out_dir, "catalog"))
     return catalog

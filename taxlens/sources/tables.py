@@ -26,6 +26,8 @@ TABLES = (
     "report_pushes",
     "collect_runs",
     "collector_log",
+    "filing_pages",
+    "weight_sheets",
 )
 
 
@@ -75,6 +77,27 @@ def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = No
     return write_table(df, path, partition_by)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing is stored yet; a table that can't be read raises."""
+    return spark.read.parquet(path) if child_names(spark, path) else None
+
+
+def newest_version(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
+    """The last completely written version of a store and its number; (None, 0) for a new store."""
+    found = [int(n.split("=")[1]) for n in child_names(spark, store) if n.startswith("version=")]
+    done = [n for n in found if "_SUCCESS" in child_names(spark, os.path.join(store, f"version={n}"))]
+    if not done:
+        return None, max(found, default=0)
+    return spark.read.parquet(os.path.join(store, f"version={max(done)}")), max(found)
+
+
+def write_version(df: DataFrame, store: str, number: int) -> DataFrame:
+    """Write a new version beside the older ones, which stay as they are, and read it back."""
+    path = os.path.join(store, f"version={number}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
               partitions: int, properties: dict | None = None) -> DataFrame:
     """Read an operational table (applications, loans, pushes) over JDBC in parallel.

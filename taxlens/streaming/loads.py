@@ -157,8 +157,8 @@ def merged_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: Dat
         receipt_lines = base
     added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
     if keys is not None:
-        receipt_lines = receipt_lines.join(keys, list(wh.LINE_KEY), "left_semi")
-        added = added.join(keys, list(wh.LINE_KEY), "left_semi") if added is not None else None
+        receipt_lines = invoices.join_null_safe(receipt_lines, keys, wh.LINE_KEY, "left_semi")
+        added = invoices.join_null_safe(added, keys, wh.LINE_KEY, "left_semi") if added is not None else None
     if added is None:
         if base is None:
             return wh.current_receipt_lines(receipt_lines, tax_id_moves)
@@ -250,6 +250,19 @@ def _refresh_summary(spark: SparkSession, state_dir: str, batch_lines: DataFrame
     touched.unpersist()
 
 
+def _whole_archives(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's records with what earlier batches brought of the same archives.
+
+    Headers and lines of an archive may arrive in different batches; its lines are
+    conformed again from all records seen so far, and merging them twice changes nothing.
+    """
+    earlier = _batches(spark, state_dir, "records", LANDING_SCHEMA, below=batch_id)
+    if earlier is None:
+        return batch
+    touched = batch.select(*invoices.ARCHIVE).distinct()
+    return batch.unionByName(invoices.join_null_safe(earlier, touched, invoices.ARCHIVE, "left_semi"))
+
+
 def start_invoice_load(spark: SparkSession, landing_dir: str, state_dir: str, receipt_lines: DataFrame,
                        tax_id_moves: DataFrame, max_files: int | None = None, once: bool = True,
                        keep_summary: bool = True) -> StreamingQuery:
@@ -269,7 +282,8 @@ def start_invoice_load(spark: SparkSession, landing_dir: str, state_dir: str, re
         try:
             invoices.landing_rejects(batch).write.mode("overwrite").parquet(
                 _batch_path(state_dir, "rejects", batch_id))
-            lines = invoices.landing_as_lines(invoices.conformed_lines(batch))
+            batch.write.mode("overwrite").parquet(_batch_path(state_dir, "records", batch_id))
+            lines = invoices.landing_as_lines(invoices.conformed_lines(_whole_archives(spark, state_dir, batch, batch_id)))
             lines.write.mode("overwrite").parquet(_batch_path(state_dir, "lines", batch_id))
             if keep_summary:
                 _refresh_summary(spark, state_dir, lines, batch_id, receipt_lines, tax_id_moves)
@@ -293,15 +307,17 @@ def start_filing_load(spark: SparkSession, source_dir: str, state_dir: str, max_
                       once: bool = True) -> StreamingQuery:
     """Start the insert-if-new filing load over filing rows arriving in ``source_dir`` in load order.
 
-    Within a batch the earliest load of a key wins; a key already stored by an
-    earlier batch is ignored. Rows with unreadable periods go to ``rejects``.
+    Within a batch the earliest load of a key wins; a key stored with an earlier load
+    time is ignored. Loads of the same instant are all stored, and the stored view picks
+    among them as the batch job does. Rows with unreadable periods go to ``rejects``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = wh.first_filings(batch)
         stored = _batches(spark, state_dir, "filings", FILING_SCHEMA, below=batch_id)
         if stored is not None:
-            keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in wh.FILING_KEY])
-            first = first.join(keys, [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in wh.FILING_KEY], "left_anti")
+            keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in wh.FILING_KEY], F.col("loaded_at").alias("__s_time"))
+            same = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in wh.FILING_KEY]
+            first = first.join(keys, [*same, F.col("__s_time") < F.col("loaded_at")], "left_anti")
         first = first.select(*FILING_SCHEMA.fieldNames()).persist()
         try:
             first.write.mode("overwrite").parquet(_batch_path(state_dir, "filings", batch_id))

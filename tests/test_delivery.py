@@ -69,13 +69,17 @@ def test_manifest_digests_are_cumulative(reports):
     sealed.unpersist()
 
 
-def test_catalog_has_a_row_per_application_and_type(spark, reports):
+def test_catalog_has_a_row_per_application_and_type(spark, reports, tmp_path):
     apps = spark.createDataFrame([("A1", "P1"), ("A0", "P1"), ("A3", "P2")], "seria_id string, product_id string")
     made = delivery.select_reports(reports)
     sealed = delivery.seal_reports(made.where("ent_tax_id = 'E1'"), "bankA", SECRET, dt.date(2019, 10, 10))
     rows = {(r.apply_id, r.report_type): r for r in delivery.report_catalog(apps, made, sealed, "bankA").collect()}
     assert set(rows) == {("A1", "1"), ("A1", "0"), ("A3", "1")}
-    assert rows[("A1", "1")].dest_file_path.endswith("甲公司_20191010_analysis.enc")
+    # Both paths lead to folders that a report run writes.
+    delivery.write_reports(made, str(tmp_path / delivery.REPORT_FOLDER))
+    delivery.write_sealed(sealed, str(tmp_path / delivery.SEALED_FOLDER))
+    assert (tmp_path / rows[("A1", "1")].path).is_dir()
+    assert (tmp_path / rows[("A1", "1")].dest_file_path).is_dir()
     assert rows[("A1", "0")].size == 32
     assert rows[("A3", "1")].dest_file_path is None and rows[("A3", "1")].push_time is None
 

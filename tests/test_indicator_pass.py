@@ -10,7 +10,7 @@ from taxlens.operators import indicator_pass
 from taxlens.operators import scorecard as sc
 from taxlens.plans.context import RunContext
 
-from conftest import assert_same_rows, data_dir
+from comparing import assert_same_rows, data_dir
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

@@ -8,7 +8,7 @@ from taxlens.operators import invoices
 from taxlens.operators import warehouse as wh
 from taxlens.sources.tables import Warehouse
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def _same(a, b):

@@ -10,7 +10,7 @@ import pytest
 
 from taxlens.plans import jobs
 
-from conftest import data_dir
+from comparing import data_dir
 
 JOBS = ["current_receipt_lines", "monthly_sales_summary", "enterprise_profile", "indicator_table", "scorecard",
         "top_customers", "stable_customer_table", "trading_summary", "loan_decisions", "risk_alerts",

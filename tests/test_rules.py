@@ -190,7 +190,7 @@ def test_tax_id_closure_chains_and_cycles(spark):
 def test_current_lines_ignore_order_and_are_idempotent(spark):
     import os
 
-    from conftest import data_dir
+    from comparing import data_dir
 
     src = spark.read.parquet(os.path.join(data_dir("odd"), "receipt_lines.parquet"))
     moves = spark.createDataFrame([], "old_tax_id string, new_tax_id string")
