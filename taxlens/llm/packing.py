@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ END_ID = 0
 CACHED_WORDS = 400_000
 
 
+@lru_cache(1)
+def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer and the words it has encoded, kept by a Python worker for its next tasks."""
+    return Tokenizer.from_str(model), {}
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token counts of all documents, cut into pieces of at most ``length`` tokens.
 
@@ -41,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = Tokenizer.from_str(model), {}
+        encoder, known = _encoder(model)
         end = np.uint32(END_ID).tobytes()
         for batch in small_pieces(batches, "text"):
             rows = []
