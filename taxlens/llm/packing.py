@@ -28,7 +28,11 @@ from taxlens.session import materialize
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
-CACHED_WORDS = 400_000
+# Words that a Python worker remembers, about 200 bytes each; longer ones are encoded each time.
+CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 64
+# Marks that the tokenizer splits from the letters or digits before them.
+END_MARKS = b".,;:!?$#%&*()[]"
 
 
 @lru_cache(1)
@@ -37,6 +41,18 @@ def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(model), {}
 
 
+def _encode_words(encoder: Tokenizer, words: list[bytes]) -> dict[bytes, bytes]:
+    """Token ids of each word. Words that differ only in case or in the marks at their end are encoded once."""
+    cut = {}
+    for word in words:
+        stem = word.rstrip(END_MARKS)
+        cut[word] = (stem.lower(), word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+    parts = list({part for pair in cut.values() for part in pair})
+    coded = encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+    ids = {p: np.array(c.ids, "<u4").tobytes() for p, c in zip(parts, coded, strict=True)}
+    return {word: ids[stem] + ids[marks] for word, (stem, marks) in cut.items()}
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token counts of all documents, cut into pieces of at most ``length`` tokens.
 
@@ -57,12 +73,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "do
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list({w for words in split for w in words})
-            coded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
+            known.update(_encode_words(encoder, new))
             for k, words in enumerate(split):
                 ids = b"".join([*map(known.__getitem__, words), end])
                 rows += [(k, n, at // 4, min(len(ids) - at, 4 * length) // 4, zlib.crc32(ids[at:at + 4 * length]))
                          for n, at in enumerate(range(0, len(ids), 4 * length))]
+            for word in new:
+                if len(word) > LONGEST_CACHED:
+                    del known[word]
             source, piece, start, size, check = map(np.array, zip(*rows, strict=True))
             kept = [batch.column(c).take(pa.array(source)) for c in ("row", "doc_id")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(piece.astype(np.int32)), *[pa.array(x.astype(np.int64)) for x in (start, size, check)]],
