@@ -7,9 +7,10 @@ agree, with so many orders that a linked pair misses every tile once in a billio
 whose sizes alone rule out a link are discarded first. Overlaps are then added up column
 block by column block, and a pair is dropped once the rest can't reach the bound.
 
-Rows with equal sets are one row of the matrix. A tile is not expanded into all its pairs:
-its rows are compared to a few of them, linked rows are merged, and tiles that hold a single
-component are done. Rounds with more rows to compare to follow until all tiles are done.
+Rows with equal sets are one row of the matrix. A tile of a few rows is multiplied at once.
+A larger one is not expanded into all its pairs: its rows are compared to a few of them,
+linked rows are merged, and tiles that hold a single component are done. Rounds with more
+rows to compare to follow until all tiles are done.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MISSED = 1e-9
 # The product is made over 2 to this power column blocks, for so many pairs at once.
 BLOCK_BITS = 2
 PAIRS_AT_ONCE = 1000
+# Tiles of up to so many rows need no rounds.
+SMALL_TILE = 8
 
 
 def tile_shape(percent: int) -> tuple[int, int]:
@@ -154,7 +157,6 @@ def connected(edges: DataFrame) -> DataFrame:
         else:
             up = parents.select(F.col("node").alias("root"), "parent")
             labels = labels.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
-        labels = materialize(labels, "labels")
         low, high = (parents.select(F.col("node").alias(c), F.col("parent").alias(f"{c}_parent")) for c in ("low", "high"))
         edges = materialize(edges.join(low, "low").join(high, "high").filter("low_parent != high_parent").select(
             F.least("low_parent", "high_parent").alias("low"), F.greatest("low_parent", "high_parent").alias("high")).distinct(), "edges")
@@ -191,7 +193,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     nodes = materialize(rows.filter("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("node")), "nodes")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     tiles = firsts.select(F.col("row").alias("node"), F.explode("tiles").alias("tile"))
-    shared = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tile")
+    shared = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tile", (F.col("n") <= SMALL_TILE).alias("small"))
     tiles = materialize(tiles.join(shared, "tile"), "tiles")
 
     wanted = firsts.join(tiles.select(F.col("node").alias("row")).distinct(), "row", "left_semi").select(
@@ -207,7 +209,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         tiles = materialize(placed.join(mixed_tiles, "tile"), "tiles")
         if tiles.isEmpty():
             break
-        slot = F.pmod(F.xxhash64("node"), F.lit(heads))
+        slot = F.when(F.col("small"), F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
         head = F.min(F.struct("node", "root", "n_shingles"))
         hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
         other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"))
@@ -222,7 +224,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             ends = links.join(low, "low").join(high, "high").select(F.least("low_root", "high_root").alias("low"), F.greatest("low_root", "high_root").alias("high"))
             roots = _merge(roots, materialize(ends.distinct(), "ends"))
         # A row that all others of its tile were compared to is done there.
-        tiles = tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node")
+        tiles = tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node", "small")
         heads *= 8
 
     of_set = nodes.join(roots.select("node", "root"), "node").select(*same, "root")
