@@ -27,6 +27,9 @@ JOB_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Whether a query's shuffle files are removed when it ends, not when its plan is garbage collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Local runs hold driver and executors in one JVM.
 LOCAL_CONF = {"spark.driver.memory": "16g"}
 
@@ -84,9 +87,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the plan only once
     (an eager ``checkpoint()`` of an unpersisted plan runs it twice), stores it columnar
     and compressed, and gives the optimizer real file sizes for its join choices. A lost
-    executor costs a re-read of the written files, not a recomputation.
+    executor costs a re-read of the written files, not a recomputation. The shuffle files
+    of the write are removed as soon as it ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
