@@ -32,7 +32,9 @@ MISSED = 1e-9
 # The product is made over 2 to this power column blocks, for so many pairs at once.
 BLOCK_BITS = 2
 PAIRS_AT_ONCE = 1000
-# Tiles of up to so many rows need no rounds.
+# Rows that all others of a tile are compared to: one at first, then so many times more each round.
+# A tile with at most SMALL_TILE times as many rows left is finished at once.
+MORE_HEADS = 16
 SMALL_TILE = 8
 
 
@@ -141,33 +143,32 @@ def _overlap_reaches(percent: int):
     return run
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of the edges (low, high); the root is the smallest node of its component.
+def _linked(tiles: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (low, high) between the roots of linked rows, each row compared to the hubs of its tiles."""
+    other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"))
+    fits = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
+    up = F.col("node") < F.col("hub")
+    pairs = tiles.join(other, "tile").filter((F.col("root") != F.col("hub_root")) & fits).select(
+        F.least("node", "hub").alias("one_node"), F.greatest("node", "hub").alias("other_node"),
+        F.when(up, F.col("root")).otherwise(F.col("hub_root")).alias("low"), F.when(up, F.col("hub_root")).otherwise(F.col("root")).alias("high")).distinct()
+    one, two = (sets.select(F.col("node").alias(f"{g}_node"), F.col("grams").alias(g)) for g in ("one", "other"))
+    return pairs.join(one, "one_node").join(two, "other_node").select("low", "high", "one", "other").mapInArrow(
+        _overlap_reaches(percent), "low long, high long").distinct()
 
-    Each round hangs every node on its smallest neighbour and keeps only the edges between
-    different parents, so the graph shrinks by itself.
+
+def _merge(roots: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hang every root on its smallest neighbour; returns the roots and the edges left between different ones.
+
+    Repeated until no edge is left, this brings each component to one root. The graph shrinks by itself.
     """
-    labels = None
-    while True:
-        both = edges.select(F.col("low").alias("node"), F.col("high").alias("near")).unionByName(
-            edges.select(F.col("high").alias("node"), F.col("low").alias("near")))
-        parents = materialize(both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("parent")), "parents")
-        if labels is None:
-            labels = parents.select("node", F.col("parent").alias("root"))
-        else:
-            up = parents.select(F.col("node").alias("root"), "parent")
-            labels = labels.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
-        low, high = (parents.select(F.col("node").alias(c), F.col("parent").alias(f"{c}_parent")) for c in ("low", "high"))
-        edges = materialize(edges.join(low, "low").join(high, "high").filter("low_parent != high_parent").select(
-            F.least("low_parent", "high_parent").alias("low"), F.greatest("low_parent", "high_parent").alias("high")).distinct(), "edges")
-        if edges.isEmpty():
-            return labels
-
-
-def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Bring the components (node, root) up to date with links between roots."""
-    up = connected(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return materialize(roots.join(up, "root", "left").select("node", F.coalesce("top", "root").alias("root"), "n_shingles"), "roots")
+    both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
+    parents = materialize(both.groupBy("low").agg(F.least(F.min("high"), F.col("low")).alias("parent")), "parents")
+    up = parents.select(F.col("low").alias("root"), "parent")
+    roots = materialize(roots.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root"), "n_shingles"), "roots")
+    low, high = (parents.select(F.col("low").alias(c), F.col("parent").alias(f"{c}_parent")) for c in ("low", "high"))
+    left = edges.join(low, "low").join(high, "high").filter("low_parent != high_parent").select(
+        F.least("low_parent", "high_parent").alias("low"), F.greatest("low_parent", "high_parent").alias("high"))
+    return roots, materialize(left.distinct(), "edges")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,7 +194,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     nodes = materialize(rows.filter("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("node")), "nodes")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     tiles = firsts.select(F.col("row").alias("node"), F.explode("tiles").alias("tile"))
-    shared = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tile", (F.col("n") <= SMALL_TILE).alias("small"))
+    shared = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tile")
     tiles = materialize(tiles.join(shared, "tile"), "tiles")
 
     wanted = firsts.join(tiles.select(F.col("node").alias("row")).distinct(), "row", "left_semi").select(
@@ -201,33 +202,27 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     texts = chosen.join(wanted, (F.col("content") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
     sets = materialize(texts.select("node", "text").mapInArrow(_sets(words), "node long, grams array<long>").dropDuplicates(["node"]), "sets")
 
-    roots = nodes.select("node", F.col("node").alias("root"), "n_shingles")
-    heads = 1
-    while True:
-        placed = tiles.join(roots, "node")
-        mixed_tiles = placed.groupBy("tile").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a != b").select("tile")
-        tiles = materialize(placed.join(mixed_tiles, "tile"), "tiles")
-        if tiles.isEmpty():
-            break
-        slot = F.when(F.col("small"), F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
-        head = F.min(F.struct("node", "root", "n_shingles"))
-        hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
-        other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"))
-        fits = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
-        pairs = tiles.join(other, "tile").filter((F.col("root") != F.col("hub_root")) & fits).select(
-            F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high")).distinct()
-        one, two = (sets.select(F.col("node").alias(c), F.col("grams").alias(g)) for c, g in (("low", "one"), ("high", "other")))
-        links = materialize(pairs.join(one, "low").join(two, "high").select("low", "high", "one", "other").mapInArrow(
-            _overlap_reaches(percent), "low long, high long"), "links")
-        if not links.isEmpty():
-            low, high = (roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in ("low", "high"))
-            ends = links.join(low, "low").join(high, "high").select(F.least("low_root", "high_root").alias("low"), F.greatest("low_root", "high_root").alias("high"))
-            roots = _merge(roots, materialize(ends.distinct(), "ends"))
-        # A row that all others of its tile were compared to is done there.
-        tiles = tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node", "small")
-        heads *= 8
-
-    of_set = nodes.join(roots.select("node", "root"), "node").select(*same, "root")
+    met = tiles.select("node").distinct()
+    roots = materialize(nodes.join(met, "node").select("node", F.col("node").alias("root"), "n_shingles"), "roots")
+    edges, heads, compared = None, 1, False
+    while not compared or not edges.isEmpty():
+        if not compared:
+            placed = tiles.join(roots, "node")
+            several = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b")).filter("a != b")
+            tiles = materialize(placed.join(several.select("tile", "n"), "tile"), "tiles")
+            slot = F.when(F.col("n") <= SMALL_TILE * heads, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
+            head = F.min(F.struct("node", "root", "n_shingles"))
+            hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
+            links = _linked(tiles, hubs, sets, percent)
+            edges = materialize(links if edges is None else links.unionByName(edges), "links")
+            # A row that all others of its tile were compared to is done there.
+            tiles = materialize(tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node"), "tiles")
+            compared = tiles.isEmpty()
+            heads *= MORE_HEADS
+        if not edges.isEmpty():
+            roots, edges = _merge(roots, edges)
+
+    of_set = nodes.join(roots.select("node", "root"), "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     joined = rows.drop("tiles").join(of_set, same, "left").withColumn("root", F.coalesce("root", -1 - F.col("row")))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("row").alias("row"))
     best = joined.groupBy("root").agg(F.min(rank).alias("first"))
