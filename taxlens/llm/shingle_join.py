@@ -4,8 +4,10 @@ Documents are the rows of an incidence matrix and n-grams its columns; the produ
 matrix with its transpose counts shared n-grams. Only tiles where a link is possible are
 multiplied: rows meet in a tile when the first columns of several random column orders
 agree, with so many orders that a linked pair misses every tile once in a billion. Pairs
-whose sizes alone rule out a link are discarded first. Overlaps are then added up column
-block by column block, and a pair is dropped once the rest can't reach the bound.
+are discarded first whose sizes, or whose sizes and parities, rule out a link: a row has a
+bit for each of a few hundred column groups, set if it has an odd number of n-grams there, so
+two rows differ in at least as many n-grams as bits. Overlaps are then added up column block
+by column block, and a pair is dropped once the rest can't reach the bound.
 
 Rows with equal sets are one row of the matrix. A tile of a few rows is multiplied at once.
 A larger one is not expanded into all its pairs: its rows are compared to a few of them,
@@ -32,6 +34,8 @@ MISSED = 1e-9
 # The product is made over 2 to this power column blocks, for so many pairs at once.
 BLOCK_BITS = 2
 PAIRS_AT_ONCE = 1000
+# Column groups whose parity is kept, 64 to a number.
+PARITY_WORDS = 8
 # Rows that all others of a tile are compared to: one at first, then so many times more each round.
 # A tile with at most SMALL_TILE times as many rows left is finished at once.
 MORE_HEADS = 16
@@ -85,6 +89,14 @@ def _tile_keys(grams: np.ndarray, bounds: np.ndarray, orders: int, keys: int) ->
     return found
 
 
+def _parities(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Whether each text has an odd number of n-grams in each column group."""
+    groups, n = 64 * PARITY_WORDS, len(bounds) - 1
+    cell = np.repeat(np.arange(n), np.diff(bounds)) * groups + (grams % np.uint64(groups)).astype(np.int64)
+    odd = np.bincount(cell, minlength=n * groups).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, n * PARITY_WORDS + 1, PARITY_WORDS, dtype=np.int32)), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def _describe(width: int, orders: int, keys: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in small_pieces(batches, "text"):
@@ -94,8 +106,9 @@ def _describe(width: int, orders: int, keys: int):
             tiles = _tile_keys(grams, bounds, orders, keys)
             yield pa.RecordBatch.from_arrays(
                 [*[piece.column(c) for c in ("row", "doc_id", "content")], pa.array(np.diff(bounds).astype(np.int64)), pa.array(one), pa.array(other),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, tiles.size + 1, keys, dtype=np.int32)), pa.array(tiles.ravel().view(np.int64)))],
-                names=["row", "doc_id", "content", "n_shingles", "set_a", "set_b", "tiles"])
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, tiles.size + 1, keys, dtype=np.int32)), pa.array(tiles.ravel().view(np.int64))),
+                 _parities(grams, bounds)],
+                names=["row", "doc_id", "content", "n_shingles", "set_a", "set_b", "tiles", "odd"])
     return run
 
 
@@ -145,8 +158,11 @@ def _overlap_reaches(percent: int):
 
 def _linked(tiles: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (low, high) between the roots of linked rows, each row compared to the hubs of its tiles."""
-    other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"))
+    other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
     fits = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
+    differing = sum(F.bit_count(F.col("odd")[k].bitwiseXOR(F.col("hub_odd")[k])) for k in range(PARITY_WORDS))
+    # Linked sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
+    fits &= (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("hub_size"))
     up = F.col("node") < F.col("hub")
     pairs = tiles.join(other, "tile").filter((F.col("root") != F.col("hub_root")) & fits).select(
         F.least("node", "hub").alias("one_node"), F.greatest("node", "hub").alias("other_node"),
@@ -164,7 +180,7 @@ def _merge(roots: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
     parents = materialize(both.groupBy("low").agg(F.least(F.min("high"), F.col("low")).alias("parent")), "parents")
     up = parents.select(F.col("low").alias("root"), "parent")
-    roots = materialize(roots.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root"), "n_shingles"), "roots")
+    roots = materialize(roots.join(up, "root", "left").select("node", F.coalesce("parent", "root").alias("root"), "n_shingles", "odd"), "roots")
     low, high = (parents.select(F.col("low").alias(c), F.col("parent").alias(f"{c}_parent")) for c in ("low", "high"))
     left = edges.join(low, "low").join(high, "high").filter("low_parent != high_parent").select(
         F.least("low_parent", "high_parent").alias("low"), F.greatest("low_parent", "high_parent").alias("high"))
@@ -187,11 +203,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     kind = chosen.schema["doc_id"].dataType.simpleString()
     rows = materialize(
         chosen.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
-            _describe(words, orders, keys), f"row long, doc_id {kind}, content long, n_shingles long, set_a long, set_b long, tiles array<long>"), "rows")
+            _describe(words, orders, keys), f"row long, doc_id {kind}, content long, n_shingles long, set_a long, set_b long, tiles array<long>, odd array<long>"), "rows")
 
     # One node per distinct set: the first row that has it.
     same = ["n_shingles", "set_a", "set_b"]
-    nodes = materialize(rows.filter("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("node")), "nodes")
+    nodes = materialize(rows.filter("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min("odd").alias("odd")), "nodes")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     tiles = firsts.select(F.col("row").alias("node"), F.explode("tiles").alias("tile"))
     shared = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("tile")
@@ -203,7 +219,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     sets = materialize(texts.select("node", "text").mapInArrow(_sets(words), "node long, grams array<long>").dropDuplicates(["node"]), "sets")
 
     met = tiles.select("node").distinct()
-    roots = materialize(nodes.join(met, "node").select("node", F.col("node").alias("root"), "n_shingles"), "roots")
+    roots = materialize(nodes.join(met, "node").select("node", F.col("node").alias("root"), "n_shingles", "odd"), "roots")
     edges, heads, compared = None, 1, False
     while not compared or not edges.isEmpty():
         if not compared:
@@ -211,7 +227,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             several = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b")).filter("a != b")
             tiles = materialize(placed.join(several.select("tile", "n"), "tile"), "tiles")
             slot = F.when(F.col("n") <= SMALL_TILE * heads, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
-            head = F.min(F.struct("node", "root", "n_shingles"))
+            head = F.min(F.struct("node", "root", "n_shingles", "odd"))
             hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
             links = _linked(tiles, hubs, sets, percent)
             edges = materialize(links if edges is None else links.unionByName(edges), "links")
@@ -223,7 +239,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             roots, edges = _merge(roots, edges)
 
     of_set = nodes.join(roots.select("node", "root"), "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
-    joined = rows.drop("tiles").join(of_set, same, "left").withColumn("root", F.coalesce("root", -1 - F.col("row")))
+    joined = rows.drop("tiles", "odd").join(of_set, same, "left").withColumn("root", F.coalesce("root", -1 - F.col("row")))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("row").alias("row"))
     best = joined.groupBy("root").agg(F.min(rank).alias("first"))
     return joined.join(best, "root").select("doc_id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "content")
