@@ -6,6 +6,9 @@ bytes have the lowest hash of the string. Only anchors met more than once are fo
 Where the surroundings of an anchor are equal as a whole, all strings in them are repeated.
 Where they differ, the anchor is widened to either side, as each string holds one of the two
 wider ones, and strings are compared only around those that two documents share.
+
+Places found in a text are led back to it by its id and, where rows may share that id, by a
+hash of the text (``content``).
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from taxlens.session import materialize
 
 LENGTH = 50
 ANCHOR_BYTES = 26
+# Ids are counted as shared by slots of this many, so that the list of shared ones stays small.
+ID_SLOTS = 1 << 16
+NO_ID = (1 << 63) - 1
 # Rows of a sorted partition that are compared at once.
 CHUNK_ROWS = 50_000
 # What is known of an anchor's surroundings.
@@ -78,6 +84,11 @@ def _anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int
     return np.flatnonzero(_sliding(np.concatenate([padding, lowest, padding]), width, np.maximum) == hashes)
 
 
+def _owners(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
+    """``doc_id`` and ``content`` of the listed rows."""
+    return [batch.column(c).take(pa.array(rows)) for c in ("doc_id", "content")]
+
+
 def _anchor_rows(length: int):
     reach = length - ANCHOR_BYTES
 
@@ -91,8 +102,8 @@ def _anchor_rows(length: int):
             border = np.minimum(place, reach) * length + np.minimum(ends[doc] - at - ANCHOR_BYTES, reach)
             around = mixed(_hashes(data, at - reach, length + reach) + border.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_hashes(data, at, ANCHOR_BYTES).view(np.int64)), piece.column("doc_id").take(pa.array(doc)), pa.array(place), pa.array(around.view(np.int64))],
-                names=["anchor", "doc_id", "at", "around"])
+                [pa.array(_hashes(data, at, ANCHOR_BYTES).view(np.int64)), *_owners(piece, doc), pa.array(place), pa.array(around.view(np.int64))],
+                names=["anchor", "doc_id", "content", "at", "around"])
     return run
 
 
@@ -140,8 +151,8 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = np.where(doc > first, WHOLE, np.where(_at_border(anchor), LOOSE, np.where(differ, OPEN, ALONE)))
         settled = pa.array(state != LOOSE)
         hashes = [pc.if_else(settled, None, batch.column(c)) for c in ("anchor", "around")]
-        yield pa.RecordBatch.from_arrays([hashes[0], batch.column("doc_id"), batch.column("at"), hashes[1], pa.array(state.astype(np.int32))],
-                                         names=["anchor", "doc_id", "at", "around", "state"]).filter(pa.array(state != ALONE))
+        yield pa.RecordBatch.from_arrays([hashes[0], *[batch.column(c) for c in ("doc_id", "content", "at")], hashes[1], pa.array(state.astype(np.int32))],
+                                         names=["anchor", "doc_id", "content", "at", "around", "state"]).filter(pa.array(state != ALONE))
 
 
 def _wider(length: int):
@@ -162,8 +173,8 @@ def _wider(length: int):
             low, high = np.maximum(at - reach, starts[doc]), np.minimum(at + length, ends[doc])
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_hashes(data, at, width).view(np.int64)), piece.column("doc_id").take(pa.array(doc)), pa.array(low - starts[doc]),
-                 pa.array([raw[i:j] for i, j in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())], names=["core", "doc_id", "start", "bytes"])
+                [pa.array(_hashes(data, at, width).view(np.int64)), *_owners(piece, doc), pa.array(low - starts[doc]),
+                 pa.array([raw[i:j] for i, j in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())], names=["core", "doc_id", "content", "start", "bytes"])
     return run
 
 
@@ -188,8 +199,8 @@ def _strings(length: int):
             low, high = known[np.concatenate([[True], breaks])[:len(known)]], known[np.concatenate([breaks, [True]])[:len(known)]]
             hashes = pa.concat_arrays([pa.nulls(len(low), pa.int64()), pa.array(string[loose].view(np.int64))])
             yield pa.RecordBatch.from_arrays(
-                [hashes, *[pa.array(np.concatenate(x)) for x in ((doc[low], doc[loose]), (place[low], place[loose]), (place[high], place[loose]))]],
-                names=["string", "doc_id", "low", "high"])
+                [hashes, *_owners(batch, row[np.concatenate([low, loose])]), *[pa.array(np.concatenate(x)) for x in ((place[low], place[loose]), (place[high], place[loose]))]],
+                names=["string", "doc_id", "content", "low", "high"])
     return run
 
 
@@ -213,6 +224,14 @@ def _remove(length: int):
     return run
 
 
+def _with_content(docs: DataFrame) -> DataFrame:
+    """Add a hash of the text where other rows may have the same id, and 0 elsewhere, which takes no room."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    shared = materialize(docs.groupBy("doc_id").count().filter("count > 1").select(slot.alias("slot")).distinct(), "shared-ids")
+    marked = docs.withColumn("slot", slot).join(F.broadcast(shared.withColumn("shared", F.lit(True))), "slot", "left")
+    return marked.select("doc_id", "text", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("content"))
+
+
 def repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """How much of every document an earlier one holds already, and the hash of what is left.
 
@@ -220,35 +239,36 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_
     may overlap. Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (unbroken removed runs) and ``kept_sha256``. A null text is empty. Ids are
     whole numbers; rows with a null id, or with the id of another row, are judged only
-    against smaller ids, and rows that share an id count as one document. Other columns
-    are ignored; an empty table gives an empty result.
+    against smaller ids, never against each other. Other columns are ignored; an empty table gives an empty result.
     """
     chosen = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    numbered = chosen.withColumn("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+    numbered = _with_content(chosen.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))))
+    owner = ["doc_id", "content"]
     reach = length - ANCHOR_BYTES
-    anchors = numbered.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, at long, around long")
+    anchors = numbered.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, content long, at long, around long")
     # Sorted by anchor and document, a frequent anchor spreads over many partitions.
     ranged = anchors.repartitionByRange("anchor", "doc_id", "at").sortWithinPartitions("anchor")
-    again = materialize(ranged.mapInArrow(_met_again, "anchor long, doc_id long, at long, around long, state int"), "anchors")
+    again = materialize(ranged.mapInArrow(_met_again, "anchor long, doc_id long, content long, at long, around long, state int"), "anchors")
 
     loose = again.filter(F.col("state") == LOOSE)
     earliest = loose.groupBy("anchor", "around").agg(F.min("doc_id").alias("first"))
     several = earliest.groupBy("anchor").agg(F.min("first").alias("a"), F.max("first").alias("b")).filter("a < b").select("anchor")
     placed = materialize(loose.join(earliest, ["anchor", "around"]), "surroundings")
-    whole = again.filter(F.col("state") == WHOLE).select("doc_id", "at").unionByName(placed.filter("doc_id > first").select("doc_id", "at"))
-    differing = again.filter(F.col("state") == OPEN).select("doc_id", "at").unionByName(
-        placed.filter("doc_id = first").join(several, "anchor", "left_semi").select("doc_id", "at"))
+    whole = again.filter(F.col("state") == WHOLE).select(*owner, "at").unionByName(placed.filter("doc_id > first").select(*owner, "at"))
+    differing = again.filter(F.col("state") == OPEN).select(*owner, "at").unionByName(
+        placed.filter("doc_id = first").join(several, "anchor", "left_semi").select(*owner, "at"))
 
-    open_ends = differing.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    cores = materialize(numbered.join(open_ends, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _wider(length), "core long, doc_id long, start long, bytes binary"), "cores")
+    open_ends = differing.groupBy(*owner).agg(F.collect_set("at").alias("places"))
+    cores = materialize(numbered.join(open_ends, owner).select(*owner, "text", "places").mapInArrow(
+        _wider(length), "core long, doc_id long, content long, start long, bytes binary"), "cores")
     strings = materialize(cores.repartitionByRange("core", "doc_id", "start").sortWithinPartitions("core").mapInArrow(
-        _strings(length), "string long, doc_id long, low long, high long"), "strings")
+        _strings(length), "string long, doc_id long, content long, low long, high long"), "strings")
     unsettled = strings.filter("string is not null")
     firsts = unsettled.groupBy("string").agg(F.min("doc_id").alias("first"))
     single = strings.filter("string is null").unionByName(unsettled.join(firsts, "string").filter("doc_id > first").drop("first")).drop("string")
-    spans = whole.select("doc_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("low"), F.col("at").alias("high")).unionByName(single).groupBy(
-        "doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    joined = numbered.join(spans, "doc_id", "left").select("doc_id", "text", F.col("spans.low").alias("lows"), F.col("spans.high").alias("highs"))
+    # A set, as equal rows with one id find the same spans.
+    spans = whole.select(*owner, F.greatest(F.col("at") - reach, F.lit(0)).alias("low"), F.col("at").alias("high")).unionByName(single).groupBy(
+        *owner).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    joined = numbered.join(spans, owner, "left").select("doc_id", "text", F.col("spans.low").alias("lows"), F.col("spans.high").alias("highs"))
     kept = joined.mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
