@@ -24,9 +24,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 REGIONS = frozenset("nav header footer aside form menu dialog button article main div section ul ol table p h1 h2 h3 h4 h5 h6 span figure blockquote".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|newsletter|subscribe|popup|modal|nav\w*|menu\w*|"
-    r"breadcrumbs?|sidebar\w*|footer|header|masthead|comments?|disqus|share|sharing|social|related|recommended|widget|pagination|complementary|search)(?![a-z])", re.I)
+# Whole names only, with words beside them that say where or what the element is: "site-footer"
+# is a footer, but "has-sidebar" and "content-sidebar-wrap" are elements around an article.
+_NAME = (r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|cookiebar|consent|notice|newsletter|subscribe|popup|modal|nav|navbar|navigation|menu\w*|"
+         r"breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|share|sharing|social|related|recommended|widget|pagination|complementary|search)")
+_BESIDE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|post|article|user|reader|google|gdpr|bar|box|block|list|item|links?|"
+           r"buttons?|icons?|media|form|section|area|slot|unit|thread|posts|articles|stories|policy|message|text|title|inner|\d+)")
+BOILERPLATE_NAMES = re.compile(rf"(?:{_BESIDE}[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|{_BESIDE}))*", re.I)
 
 # Invented blocks as they occur on news, shop and forum pages, labelled by hand: words and link
 # density of the block before, the block and the block after; region (-1 boilerplate, 0 plain,
@@ -108,9 +112,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name not in REGIONS or match[4].endswith("/"):
             continue
         if not match[2]:
-            named = " ".join(NAMED.findall(match[4]))
+            names = " ".join(n.strip("\"'") for n in NAMED.findall(match[4])).split()
             outer = open_tags[-1][1]
-            boilerplate = name in BOILERPLATE_TAGS or name == "header" and outer < 1 or bool(named and BOILERPLATE_NAMES.search(named))
+            boilerplate = name in BOILERPLATE_TAGS or name == "header" and outer < 1 or any(map(BOILERPLATE_NAMES.fullmatch, names))
             region = -1 if outer < 0 or boilerplate else 1 if name in ("article", "main") else outer
             if name == "span" and region == outer:
                 open_tags.append((name, outer))
