@@ -41,9 +41,11 @@ LABELLED_BLOCKS = (
     (60, 0.0, 12, 0.0, 0, 0.0, -1, 0), (80, 0.0, 45, 0.1, 40, 0.0, -1, 0), (120, 0.0, 70, 0.0, 65, 0.0, -1, 0), (2, 0.5, 110, 0.0, 90, 0.0, -1, 0),
     (8, 0.0, 9, 0.0, 70, 0.0, 1, 1), (9, 0.0, 70, 0.0, 3, 0.0, 1, 1), (70, 0.0, 3, 0.0, 55, 0.1, 1, 1), (3, 0.0, 55, 0.1, 1, 0.0, 1, 1),
     (55, 0.1, 1, 0.0, 20, 0.0, 1, 1), (1, 1.0, 2, 0.0, 12, 0.0, 1, 1), (40, 0.0, 6, 1.0, 50, 0.0, 1, 1), (20, 0.0, 25, 0.6, 10, 0.0, 1, 1),
+    (0, 0.0, 9, 0.0, 2, 1.0, 1, 1), (9, 0.0, 2, 1.0, 60, 0.0, 1, 1), (75, 0.0, 8, 0.0, 3, 1.0, 1, 1), (3, 1.0, 4, 1.0, 3, 1.0, 1, 1),
     (1, 1.0, 3, 1.0, 2, 1.0, 0, 0), (2, 1.0, 5, 0.8, 4, 1.0, 0, 0), (4, 1.0, 6, 0.0, 3, 1.0, 0, 0), (0, 0.0, 4, 0.0, 2, 1.0, 0, 0),
     (5, 0.0, 80, 0.0, 60, 0.0, 0, 1), (80, 0.0, 60, 0.1, 45, 0.0, 0, 1), (60, 0.1, 7, 0.0, 75, 0.0, 0, 1), (2, 1.0, 35, 0.0, 50, 0.0, 0, 1),
     (45, 0.0, 30, 0.0, 2, 1.0, 0, 1), (50, 0.0, 5, 0.0, 40, 0.0, 0, 1), (30, 0.0, 25, 0.9, 10, 1.0, 0, 0), (12, 1.0, 18, 0.7, 15, 0.8, 0, 0),
+    (0, 0.0, 8, 0.0, 22, 0.0, 0, 1), (8, 0.0, 22, 0.0, 15, 0.0, 0, 1),
 )
 
 Tree = int | tuple  # a label, or (feature, limit, tree up to the limit, tree above)
