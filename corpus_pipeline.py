@@ -30,8 +30,8 @@ def _only_kept(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
     """Rows of ``docs`` whose decision (doc_id, key, kept) is to stay; repeated rows once."""
     kept = decisions.groupBy("doc_id", "key").agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept")).filter("kept")
     kept = materialize(kept, "kept")
-    rows = _found(docs, kept.select("doc_id", "key"), key, "left_semi").select(docs.columns)
-    return rows if kept.filter("rows > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+    rows = _found(docs, kept.select("doc_id", "key"), key, "left_semi")
+    return (rows if kept.filter("rows > 1").isEmpty() else rows.dropDuplicates(["doc_id", "_text"])).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
