@@ -14,6 +14,9 @@ from taxlens.llm.secret_scan import scan_secrets
 from taxlens.llm.sharding import balanced_shards
 from taxlens.llm.shingle_join import similar_documents
 from taxlens.llm.toxicity import toxicity_scores
+from taxlens.llm.turn_repair import damage_turns, repair_turns
+from taxlens.llm.vector_codes import compress_vectors
+from taxlens.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +71,19 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What every document repeats of earlier ones, in strings of 50 bytes or more."""
     return repeated_passages(_table(spark, root, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Faults and cheapest repair of every conversation after known damage to its rows."""
+    return repair_turns(damage_turns(_table(spark, root, "conversations")))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code of every vector, with codebooks learned from all of them."""
+    return compress_vectors(_table(spark, root, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"))
