@@ -27,9 +27,11 @@ LEAST_ASSIGNED = 12
 # name may be part of a longer identifier (DB_PASSWORD, clientSecret, secret_key_base); before
 # "is" or a space, only of one joined by underscores or hyphens.
 _KEYS = r"(?i:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|api[_ -]?key|private[_ -]?key|access[_ -]?key|bearer)"
+# The name is always taken whole, so no part of a long one is read twice.
 CONTEXT = re.compile(
-    rf"""(?:{_KEYS}(?:[A-Z0-9_-][A-Za-z0-9_-]{{0,200}})?["']?\s*(?P<sign>[:=])|(?<![A-Za-z0-9]){_KEYS}(?:[_-][A-Za-z0-9_-]{{0,200}})?(?![A-Za-z0-9])["']?(?:\s*(?i:is|was)\b|\s))"""
-    r"""\s*["'`]?(?P<value>[^\s"'`<>,;]{6,})""", re.ASCII)
+    rf"""{_KEYS}(?:[A-Z0-9_-][A-Za-z0-9_-]*+)?+(?P<end>)(?:["']?(?:\s*(?P<sign>[:=])|(?![A-Za-z0-9])(?:\s*(?i:is|was)\b|\s))"""
+    r"""\s*["'`]?(?P<value>[^\s"'`<>,;]{6,}))?""", re.ASCII)
+WORD_IN_NAME = re.compile(rf"(?<![A-Za-z0-9]){_KEYS}(?=[_-]|\Z)", re.ASCII)
 # Guesses (as a power of ten) beyond which a value counts as secret.
 LEAST_GUESSES = 10.0
 # Longest word, date or walk that is looked up at once; longer values are put together from parts.
@@ -122,7 +124,9 @@ def find_spans(text: str, least_guesses: float = LEAST_GUESSES) -> list[tuple[in
     base = list(found)
     for match in CONTEXT.finditer(text):
         start, end = match.span("value")
-        judged = match["sign"] or NOT_PROSE.search(match["value"])
+        if start < 0:
+            continue
+        judged = match["sign"] or (NOT_PROSE.search(match["value"]) and WORD_IN_NAME.search(text, match.start(), match.end("end")))
         if judged and not any(s < end and start < e for s, _, e in base) and _cached_cost(match["value"]) >= least_guesses:
             found.append((start, 3, end))
     return sorted(found)
@@ -135,7 +139,8 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     ``n_guess``, ``base_sha256`` (of the pattern spans alone) and ``spans``, written
     kind:start:end in code points with the end exclusive, sorted by start and then in the
     order assign, access, hex, guess. A value of letters and full stops alone is judged by
-    guess cost after ":" or "="; after "is" or a space it counts as prose. A null text is empty and has none. Repeated rows are
+    guess cost after ":" or "="; after "is" or a space it counts as prose. Texts and key names of
+    any length are read whole, in one pass. A null text is empty and has none. Repeated rows are
     scanned alike, other columns are ignored, and an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
