@@ -23,17 +23,16 @@ from taxlens.session import materialize
 
 # Most labelled rows of each class that the index is fitted on.
 EXAMPLES_PER_CLASS = 10_000
-MOST_TERMS = 4_000
 NEIGHBOURS = 40
 BLOCK = 64
 # Weight of the overall toxic share in each vote, in neighbours of full weight.
 PRIOR_VOTES = 0.3
 # Beginnings of words that count as terms of their own, so that inflected forms match.
 STEM_LENGTHS = (4, 5, 6, 7)
-LEAST_TOXIC_TEXTS = 4
-LEAST_SURPRISE = 5.0
+LEAST_TOXIC_TEXTS = 3
+LEAST_SURPRISE = 2.0
 # How many times more frequent in toxic examples than in others a term must be.
-LEAST_LIFT = 4.0
+LEAST_LIFT = 3.0
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -168,8 +167,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     expected = (F.col("toxic") + F.col("clean")) * toxic_total / (clean_total + toxic_total)
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * clean_total / (clean_total + toxic_total))
     lifted = F.col("toxic") * clean_total >= LEAST_LIFT * F.col("clean") * toxic_total
-    best = summed.filter((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (surprise >= LEAST_SURPRISE) & lifted).orderBy(surprise.desc(), "term").limit(MOST_TERMS)
-    vocabulary = {r["term"]: k for k, r in enumerate(best.select("term").collect())}
+    best = summed.filter((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (surprise >= LEAST_SURPRISE) & lifted).select("term")
+    # Bounded by the words of the examples.
+    vocabulary = {r["term"]: k for k, r in enumerate(best.orderBy("term").collect())}
 
     kind = chosen.schema["doc_id"].dataType.simpleString()
     vectors = materialize(chosen.mapInArrow(_term_counts(vocabulary), f"doc_id {kind}, content long, terms array<int>, counts array<int>"), "vectors")
