@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A comment, an element whose content is not text, or any tag. What is never closed reaches to the end.
+# Quotes enclose a value only after an equals sign.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe|object|head(?=[\s>]))\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr br".split())
 REGIONS = frozenset("nav header footer aside form menu dialog button article main div section ul ol table p h1 h2 h3 h4 h5 h6 span figure blockquote".split())
@@ -29,7 +30,8 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 _NAME = (r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|cookiebar|consent|notice|newsletter|subscribe|popup|modal|nav|navbar|navigation|menu\w*|"
          r"breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|share|sharing|social|related|recommended|widget|pagination|complementary|search)")
 _BESIDE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|post|article|user|reader|google|gdpr|bar|box|block|list|item|links?|"
-           r"buttons?|icons?|media|form|section|area|slot|unit|thread|posts|articles|stories|policy|message|text|title|inner|\d+)")
+           r"buttons?|icons?|media|form|section|area|slot|unit|thread|posts|articles|stories|policy|message|text|title|inner|"
+           r"container|wrapper|signup|sign|up|form|this|entry|\d+)")
 BOILERPLATE_NAMES = re.compile(rf"(?:{_BESIDE}[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|{_BESIDE}))*", re.I)
 
 # Invented blocks as they occur on news, shop and forum pages, labelled by hand: words and link
@@ -46,6 +48,8 @@ LABELLED_BLOCKS = (
     (5, 0.0, 80, 0.0, 60, 0.0, 0, 1), (80, 0.0, 60, 0.1, 45, 0.0, 0, 1), (60, 0.1, 7, 0.0, 75, 0.0, 0, 1), (2, 1.0, 35, 0.0, 50, 0.0, 0, 1),
     (45, 0.0, 30, 0.0, 2, 1.0, 0, 1), (50, 0.0, 5, 0.0, 40, 0.0, 0, 1), (30, 0.0, 25, 0.9, 10, 1.0, 0, 0), (12, 1.0, 18, 0.7, 15, 0.8, 0, 0),
     (0, 0.0, 8, 0.0, 22, 0.0, 0, 1), (8, 0.0, 22, 0.0, 15, 0.0, 0, 1),
+    (2, 1.0, 1, 1.0, 60, 0.0, 0, 0), (1, 1.0, 2, 1.0, 8, 0.0, 0, 0), (0, 0.0, 1, 1.0, 35, 0.0, 0, 0), (40, 0.0, 3, 1.0, 0, 0.0, 0, 0),
+    (2, 1.0, 4, 0.9, 12, 0.0, 0, 0), (3, 1.0, 3, 1.0, 0, 0.0, 0, 0), (1, 1.0, 9, 0.0, 70, 0.0, 0, 1), (2, 1.0, 6, 0.0, 30, 0.0, 0, 1),
 )
 
 Tree = int | tuple  # a label, or (feature, limit, tree up to the limit, tree above)
@@ -116,6 +120,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if not match[2]:
             names = " ".join(n.strip("\"'") for n in NAMED.findall(match[4])).split()
             outer = open_tags[-1][1]
+            # The header of an article holds its headline.
+            if outer > 0:
+                names = [n for n in names if not n.lower().endswith(("header", "title"))]
             boilerplate = name in BOILERPLATE_TAGS or name == "header" and outer < 1 or any(map(BOILERPLATE_NAMES.fullmatch, names))
             region = -1 if outer < 0 or boilerplate else 1 if name in ("article", "main") else outer
             if name == "span" and region == outer:
@@ -150,7 +157,7 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     Navigation, headers, footers, sidebars, notices, adverts, forms, scripts and reader
     comments are left out. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by a line break. A null or empty page, or one
-    without an article, has an empty text. Repeated rows are extracted alike, other columns
+    without an article, has an empty text. Pages of any length are read whole. Repeated rows are extracted alike, other columns
     are ignored, and an empty table gives an empty result.
     """
     tree = grow_tree(list(LABELLED_BLOCKS))

@@ -30,6 +30,8 @@ CLASSES = 7
 FEWEST_WORDS = 20
 REPEATED_PERCENT = 30
 WINDOW = 8
+# Documents that a language needs for a reference of its own.
+FEWEST_DOCUMENTS = 30
 # Below this many words the histograms are not judged.
 FEWEST_WORDS_JUDGED = 20
 # Largest distances of a very long text, and what is added over the square root of the length,
@@ -141,8 +143,9 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     ``base_failed``: under 20 words, or over 30% of the words in 8-word runs that recur in
     the text. ``kept`` is false then, and also when the character classes or the common
     words lie farther from every language's reference than allowed for the text's length.
-    References come from all documents that pass the basic rules and name a language; without any,
-    only the basic rules count. A null text has no words. Repeated rows are judged alike,
+    References come from all documents that pass the basic rules and name a language; one with
+    fewer than 30 such documents has none, so its texts must resemble those of other languages.
+    Without any reference, only the basic rules count. Texts are measured whole. A null text has no words. Repeated rows are judged alike,
     other columns are ignored, and an empty table gives an empty result.
     """
     measured = materialize(text_measures(docs, {"doc_id": doc_id, "lang": lang}, text), "measures")
@@ -150,7 +153,8 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     shared = measured.withColumns({"base_failed": failed, "classes": _shares("classes", "word_chars"), "commons": _shares("commons", "n_words")})
     mean = lambda column, n: F.array(*[F.avg(F.get(column, k)) for k in range(n)])
     fine = shared.filter(~F.col("base_failed") & F.col("lang").isNotNull())
-    references = fine.groupBy("lang").agg(mean("classes", CLASSES).alias("classes"), mean("commons", len(_words())).alias("commons")).collect()
+    references = fine.groupBy("lang").agg(mean("classes", CLASSES).alias("classes"), mean("commons", len(_words())).alias("commons"),
+                                            F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= FEWEST_DOCUMENTS).collect()
     near = lambda column: F.least(*[_distance(column, F.array(*map(F.lit, r[column]))) for r in references], F.lit(1.0), F.lit(1.0))
     scored = shared.withColumns({"class_distance": near("classes"), "word_distance": near("commons")} if references
                                 else {"class_distance": F.lit(0.0), "word_distance": F.lit(0.0)})
