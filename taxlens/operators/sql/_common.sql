@@ -67,14 +67,11 @@ FROM (
                 THEN CAST(try_strptime(lpad(runs[1], 4, '0') || '-' || lpad(runs[2], 2, '0') || '-' || lpad(runs[3], 2, '0'), '%Y-%m-%d') AS DATE) END AS begin_date,
            CASE WHEN len(runs) = 6 AND strlen(runs[4]) <= 4 AND strlen(runs[5]) <= 2 AND strlen(runs[6]) <= 2
                 THEN CAST(try_strptime(lpad(runs[4], 4, '0') || '-' || lpad(runs[5], 2, '0') || '-' || lpad(runs[6], 2, '0'), '%Y-%m-%d') AS DATE) END AS end_date
-    FROM (
-        SELECT f.*, regexp_extract_all(begin_txt || ' ' || end_txt, '[0-9]+') AS runs,
-               row_number() OVER (PARTITION BY ent_tax_id, seq, item_nm, begin_txt, end_txt
-                                  ORDER BY loaded_at NULLS LAST, tax_amt NULLS LAST, filed_on NULLS LAST) AS rn
-        FROM tax_filings f
-    ) x WHERE rn = 1
+    FROM (SELECT f.*, regexp_extract_all(begin_txt || ' ' || end_txt, '[0-9]+') AS runs FROM tax_filings f) x
 ) y
 WHERE begin_date IS NOT NULL AND end_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ent_tax_id, seq, item_nm, begin_date, end_date
+                           ORDER BY loaded_at NULLS LAST, tax_amt NULLS LAST, filed_on NULLS LAST) = 1
 -- cte: valid_pur
 SELECT DISTINCT ent_tax_id, deduct_period, detail_no, receipt_no, receipt_id, receipt_date, amount, tax_amt,
        sale_ent_id, deduct_date, deduct_flg

@@ -175,13 +175,23 @@ def cycle_type(begin, end):
     )
 
 
-FILING_KEY = ("ent_tax_id", "seq", "item_nm", "begin_txt", "end_txt")
+FILING_KEY = ("ent_tax_id", "seq", "item_nm", "period")
+
+
+def with_period(tax_filings: DataFrame) -> DataFrame:
+    """Add ``period``: the parsed dates, so that every spelling of a period is one key, or the texts that can't be parsed."""
+    begin, end = parse_period(F.col("begin_txt"), F.col("end_txt"))
+    texts = F.concat(F.coalesce("begin_txt", F.lit("")), F.lit("|"), F.coalesce("end_txt", F.lit("")))
+    return tax_filings.withColumn("period", F.coalesce(F.concat(begin, F.lit("/"), end), texts))
 
 
 def first_filings(tax_filings: DataFrame) -> DataFrame:
-    """One row per filing key: the earliest load wins; ties keep the smaller tax_amt (null last)."""
-    order = [F.col("loaded_at").asc_nulls_last(), F.col("tax_amt").asc_nulls_last(), F.col("filed_on").asc_nulls_last()]
-    return first_per_key(tax_filings, FILING_KEY, order)
+    """One row per filing key: the earliest load wins; ties keep the smaller tax_amt (null last), then the earlier filing.
+
+    Loads that differ in the spelling of the period alone are told apart by its texts.
+    """
+    order = [F.col(c).asc_nulls_last() for c in ("loaded_at", "tax_amt", "filed_on", "begin_txt", "end_txt")]
+    return first_per_key(with_period(tax_filings), FILING_KEY, order).drop("period")
 
 
 def split_filing_periods(filings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,7 +200,7 @@ def split_filing_periods(filings: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = filings.withColumn("begin_date", b).withColumn("end_date", e)
     good = parsed.where(F.col("begin_date").isNotNull() & F.col("end_date").isNotNull())
     bad = parsed.where(F.col("begin_date").isNull() | F.col("end_date").isNull()).select(
-        *FILING_KEY, "filed_on", "tax_amt", "loaded_at", F.lit("bad_period").alias("reason")
+        "ent_tax_id", "seq", "item_nm", "begin_txt", "end_txt", "filed_on", "tax_amt", "loaded_at", F.lit("bad_period").alias("reason")
     )
     good = good.withColumn("cycle_typ", cycle_type(F.col("begin_date"), F.col("end_date")))
     return good, bad

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.operators import analytics, delivery, indicator_pass, invoices, logs, monitoring, reports, screening
+from taxlens.operators import analytics, delivery, indicator_pass, invoices, logs, monitoring, reconciliation, reports, screening
 from taxlens.operators import indicators as ind
 from taxlens.operators import scorecard as scorecard_ops
 from taxlens.operators import warehouse as wh
@@ -50,6 +50,12 @@ def clean_purchases(spark: SparkSession, root: str) -> DataFrame:
     return wh.clean_purchases(Warehouse(spark, root).purchase_lines)
 
 
+def vat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    src = Warehouse(spark, root)
+    lines = wh.current_receipt_lines(src.receipt_lines, src.tax_id_moves, [*wh.ANALYTIC_COLUMNS, "tax_amt"])
+    return reconciliation.vat_reconciliation(wh.clean_filings(src.tax_filings), lines, src.input_tax_items)
+
+
 # Indicators -----------------------------------------------------------------
 
 def industry_growth(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:

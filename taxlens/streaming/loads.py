@@ -315,9 +315,9 @@ def start_filing_load(spark: SparkSession, source_dir: str, state_dir: str, max_
         first = wh.first_filings(batch)
         stored = _batches(spark, state_dir, "filings", FILING_SCHEMA, below=batch_id)
         if stored is not None:
-            keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in wh.FILING_KEY], F.col("loaded_at").alias("__s_time"))
+            keys = wh.with_period(stored).select(*[F.col(k).alias(f"__s_{k}") for k in wh.FILING_KEY], F.col("loaded_at").alias("__s_time"))
             same = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in wh.FILING_KEY]
-            first = first.join(keys, [*same, F.col("__s_time") < F.col("loaded_at")], "left_anti")
+            first = wh.with_period(first).join(keys, [*same, F.col("__s_time") < F.col("loaded_at")], "left_anti")
         first = first.select(*FILING_SCHEMA.fieldNames()).persist()
         try:
             first.write.mode("overwrite").parquet(_batch_path(state_dir, "filings", batch_id))
@@ -355,7 +355,7 @@ def start_log_load(spark: SparkSession, source_dir: str, state_dir: str, max_fil
         new = logs.classified_visits(batch)
         stored = _batches(spark, state_dir, "visits", VISIT_SCHEMA, below=batch_id)
         if stored is not None:
-            keys = stored.select(*[F.col(k).alias(f"__s_{k}") for k in logs.VISIT_KEY])
+            keys = wh.with_period(stored).select(*[F.col(k).alias(f"__s_{k}") for k in logs.VISIT_KEY])
             new = new.join(keys, [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in logs.VISIT_KEY], "left_anti")
         new.select(*VISIT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             _batch_path(state_dir, "visits", batch_id))

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from taxlens.operators import analytics, indicators, invoices, logs, monitoring, screening, warehouse
+from taxlens.operators import analytics, indicators, invoices, logs, monitoring, reconciliation, screening, warehouse
 from taxlens.operators import scorecard as sc
 
 D = Decimal
@@ -149,6 +149,25 @@ def test_period_cycles_and_rejects(spark):
     assert bad.count() == 1
 
 
+def test_one_filing_per_period_however_it_is_spelled(spark):
+    spellings = [("2019-07-01", "2019-07-31"), ("2019年07月01日", "2019年07月31日"), ("2019/7/1", "2019/7/31")]
+    rows = [("e", "1", "f", dt.date(2019, 8, 1), b, e, D(k), dt.datetime(2019, 8, 3 - k)) for k, (b, e) in enumerate(spellings)]
+    rows += [("e", "1", "f", None, bad, "", None, dt.datetime(2019, 8, 1)) for bad in ("soon", "soon", "later")]
+    df = spark.createDataFrame(rows, "ent_tax_id string, seq string, item_nm string, filed_on date, begin_txt string, "
+                                     "end_txt string, tax_amt decimal(18,2), loaded_at timestamp")
+    good, bad = warehouse.clean_filings_with_rejects(df)
+    assert [(r.begin_date, r.tax_amt) for r in good.collect()] == [(dt.date(2019, 7, 1), D(2))]
+    assert sorted(r.begin_txt for r in bad.collect()) == ["later", "soon"]
+
+
+def test_overlapping_periods_count_their_invoices_in_full(spark):
+    day = lambda d: dt.date(2019, 7, d)
+    daily = spark.createDataFrame([("e", day(d), D(10) ** (d - 1)) for d in (1, 2, 3)] + [("f", day(2), D(7))], "ent_tax_id string, day date, amount decimal(18,2)")
+    periods = [("e", day(1), day(2)), ("e", day(2), day(3)), ("e", day(2), day(2)), ("e", day(4), day(9)), ("e", day(3), day(1)), ("g", day(1), day(3))]
+    got = reconciliation.sums_in_periods(daily, spark.createDataFrame(periods, "ent_tax_id string, begin_date date, end_date date"))
+    assert {tuple(r)[:3]: r.total for r in got.collect()} == dict(zip(periods, map(D, (11, 110, 10, 0, 0, 0))))
+
+
 def test_layout_a_serial_date_and_code_choice(spark):
     hdr = [None] * 75
     hdr[0], hdr[1], hdr[2], hdr[6], hdr[11] = "004", "C1", "N1", "43647.75", "0"
