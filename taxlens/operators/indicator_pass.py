@@ -8,8 +8,8 @@ same values with the scoring date as a column:
   conditional sums, combining map-side before the exchange;
 * the facts meet the profile in one chain of joins keyed by (enterprise, as_of),
   all hash-partitioned the same way;
-* every industry statistic and peer rank is a window over (industry, as_of), which
-  shares one exchange, over rows that are one per enterprise and date.
+* the facts, one row per enterprise and date, are written once; industry statistics and
+  all six peer ranks are counted from them, without a task that holds an industry.
 
 Several dates (the screening run needs two) multiply the fact rows by the number of
 dates through ``explode`` of a literal array, never through a join.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from taxlens import config
 from taxlens.functions.columns import as_date, decimal_growth, round_half_up_int, round_ratio, valid_sale
-from taxlens.functions.peers import greater_count, group_count
+from taxlens.functions.peers import peer_counts
 from taxlens.operators.warehouse import vat_filings
 
 KEY = ("ent_tax_id", "as_of")
@@ -147,12 +147,8 @@ def _pct_rank(g: Column, n: Column):
 
 def indicator_values(facts: DataFrame) -> DataFrame:
     """The thirteen raw indicator values per (enterprise, as_of), null where absent."""
-    w = Window.partitionBy(*PEERS)
     df = facts.select(
         "*",
-        # I1: industry sales per active enterprise, Y1 against Y0.
-        F.sum("sales_y1").over(w).alias("__s1"), F.sum("sales_y0").over(w).alias("__s0"),
-        F.count("has_s1").over(w).alias("__a1"), F.count("has_s0").over(w).alias("__a0"),
         F.coalesce("suppliers_y1", F.lit(0)).cast("long").alias("__sup"),
         F.coalesce("customers_y1", F.lit(0)).cast("long").alias("__cus"),
         F.when(F.col("has_vat1").isNotNull(), F.col("vat_y1")).alias("__vat"),
@@ -163,29 +159,26 @@ def indicator_values(facts: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("cost"), F.lit(0)) == 0, F.lit(0.0))
         .otherwise(F.try_divide(F.col("sales_y1") - F.col("cost"), F.col("sales_y1")).cast("double")).alias("__margin"),
     )
-    avg1 = F.col("__s1").cast("double") / F.col("__a1")
-    avg0 = F.col("__s0").cast("double") / F.col("__a0")
-    i1 = F.when((F.col("__a0") > 0) & (F.col("__a1") > 0) & F.col("__s0").isNotNull() & (F.col("__s0") != 0),
-                F.round((avg1 - avg0) / avg0, 4))
-
     peer2 = F.col("sales_y1").isNotNull()
-    df = greater_count(df, "sales_y1", peer2, by=PEERS, out="__g2")
-    df = group_count(df, peer2, "__n2", by=PEERS)
     peer3 = F.col("__sup") >= 1
-    df = greater_count(df, "__sup", peer3, by=PEERS, out="__g3")
-    df = group_count(df, peer3, "__n3", by=PEERS)
     peer4 = F.col("__cus") > 0
-    df = greater_count(df, "__cus", peer4, by=PEERS, out="__g4")
-    df = group_count(df, peer4, "__n4", by=PEERS)
     peer5 = F.col("has_vat1").isNotNull()
-    df = greater_count(df, "__vat", peer5, by=PEERS, out="__g5")
-    df = group_count(df, peer5, "__n5", by=PEERS)
     def6 = F.col("__burden").isNotNull()
-    df = greater_count(df, "__burden", def6, by=PEERS, out="__g6")
-    df = group_count(df, def6 & (F.col("__burden") > 0), "__n6", by=PEERS)
     def7 = F.col("__margin").isNotNull()
-    df = greater_count(df, "__margin", def7 & (F.col("__margin") != 0), by=PEERS, out="__g7")
-    df = group_count(df, def7 & (F.col("__margin") != 0), "__nz7", by=PEERS)
+    other7 = def7 & (F.col("__margin") != 0)
+    df = peer_counts(
+        df,
+        {"__g2": ("sales_y1", peer2), "__g3": ("__sup", peer3), "__g4": ("__cus", peer4), "__g5": ("__vat", peer5),
+         "__g6": ("__burden", def6), "__g7": ("__margin", other7)},
+        {"__s1": F.sum("sales_y1"), "__s0": F.sum("sales_y0"), "__a1": F.count("has_s1"), "__a0": F.count("has_s0"),
+         "__n2": F.count_if(peer2), "__n3": F.count_if(peer3), "__n4": F.count_if(peer4), "__n5": F.count_if(peer5),
+         "__n6": F.count_if(def6 & (F.col("__burden") > 0)), "__nz7": F.count_if(other7)},
+        by=PEERS, key=KEY)
+    # I1: industry sales per active enterprise, Y1 against Y0.
+    avg1 = F.col("__s1").cast("double") / F.col("__a1")
+    avg0 = F.col("__s0").cast("double") / F.col("__a0")
+    i1 = F.when((F.col("__a0") > 0) & (F.col("__a1") > 0) & F.col("__s0").isNotNull() & (F.col("__s0") != 0),
+                F.round((avg1 - avg0) / avg0, 4))
 
     g4 = F.when(peer4, F.col("__g4")).otherwise(F.col("__n4"))
     i6_ok = def6 & (F.col("__n6") > 0)

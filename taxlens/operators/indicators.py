@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxlens import config
 from taxlens.functions.columns import YearWindows, decimal_growth, round_half_up_int, round_ratio, valid_sale
-from taxlens.functions.peers import greater_count, group_count
+from taxlens.functions.peers import peer_counts
 from taxlens.operators.warehouse import vat_filings
 
 PROFILE_KEYS = ("ent_tax_id", "indu_cd", "indu_ent_cnt")
@@ -105,8 +105,7 @@ def sales_rank(monthly: DataFrame, profile: DataFrame, as_of=config.DEFAULT_AS_O
     )
     df = _profile(profile).join(y1, "ent_tax_id", "left")
     peer = F.col("sales_y1").isNotNull()
-    df = greater_count(df, "sales_y1", peer)
-    df = group_count(df, peer, "__n")
+    df = peer_counts(df, {"__g": ("sales_y1", peer)}, {"__n": F.count_if(peer)})
     return df.select("ent_tax_id", "sales_y1", *_rank_cols(F.col("__g") + 1, F.col("__n"), F.col("__g") + 1, F.col("__n")))
 
 
@@ -127,8 +126,7 @@ def supplier_count_rank(valid_purchases: DataFrame, profile: DataFrame, as_of=co
     df = _profile(profile).join(supplier_counts(valid_purchases, as_of), "ent_tax_id", "left")
     df = df.withColumn("suppliers_y1", F.coalesce("suppliers_y1", F.lit(0)).cast("long"))
     peer = F.col("suppliers_y1") >= 1
-    df = greater_count(df, "suppliers_y1", peer)
-    df = group_count(df, peer, "__n")
+    df = peer_counts(df, {"__g": ("suppliers_y1", peer)}, {"__n": F.count_if(peer)})
     pct, rank = _rank_cols(F.col("__g") + 1, F.col("__n"), F.col("__g") + 1, F.col("__n"))
     return df.select(
         "ent_tax_id", "suppliers_y1",
@@ -149,8 +147,7 @@ def customer_count_rank(monthly: DataFrame, profile: DataFrame, as_of=config.DEF
     df = _profile(profile).join(y1, "ent_tax_id", "left")
     df = df.withColumn("customers_y1", F.coalesce("customers_y1", F.lit(0)).cast("long"))
     peer = F.col("customers_y1") > 0
-    df = greater_count(df, "customers_y1", peer)
-    df = group_count(df, peer, "__n")
+    df = peer_counts(df, {"__g": ("customers_y1", peer)}, {"__n": F.count_if(peer)})
     g = F.when(peer, F.col("__g")).otherwise(F.col("__n"))
     return df.select("ent_tax_id", "customers_y1", *_rank_cols(g + 1, F.col("__n"), g + 1, F.col("__n")))
 
@@ -162,8 +159,7 @@ def vat_paid_rank(filings: DataFrame, profile: DataFrame, as_of=config.DEFAULT_A
     vat = yearly_vat(filings, as_of).where(F.col("has_y1")).select("ent_tax_id", F.col("y1").alias("vat_y1"), "has_y1")
     df = _profile(profile).join(vat, "ent_tax_id", "left")
     peer = F.col("has_y1").isNotNull()
-    df = greater_count(df, "vat_y1", peer)
-    df = group_count(df, peer, "__n")
+    df = peer_counts(df, {"__g": ("vat_y1", peer)}, {"__n": F.count_if(peer)})
     pct, rank = _rank_cols(F.col("__g") + 1, F.col("__n"), F.col("__g") + 1, F.col("__n"))
     return df.select(
         "ent_tax_id", "vat_y1",
@@ -184,8 +180,7 @@ def tax_burden_rank(monthly: DataFrame, filings: DataFrame, profile: DataFrame,
         .withColumn("burden", F.when(F.col("sales").isNotNull() & (F.col("sales") != 0), burden))
     )
     defined = F.col("burden").isNotNull()
-    df = greater_count(df, "burden", defined)
-    df = group_count(df, defined & (F.col("burden") > 0), "__n")
+    df = peer_counts(df, {"__g": ("burden", defined)}, {"__n": F.count_if(defined & (F.col("burden") > 0))})
     pct, rank = _rank_cols(F.col("__g") + 1, F.col("__n"), F.col("__g") + 1, F.col("__n"))
     ok = defined & (F.col("__n") > 0)
     return df.select(
@@ -221,9 +216,8 @@ def gross_margin_rank(monthly: DataFrame, input_tax: DataFrame, profile: DataFra
     """Peer rank of gross margin: g and pct over non-zero margins, rank over positive ones."""
     df = _profile(profile).join(gross_margins(monthly, input_tax, as_of), "ent_tax_id", "left")
     defined = F.col("margin").isNotNull()
-    df = greater_count(df, "margin", defined & (F.col("margin") != 0))
-    df = group_count(df, defined & (F.col("margin") != 0), "__nz")
-    df = group_count(df, defined & (F.col("margin") > 0), "__np")
+    other = defined & (F.col("margin") != 0)
+    df = peer_counts(df, {"__g": ("margin", other)}, {"__nz": F.count_if(other), "__np": F.count_if(defined & (F.col("margin") > 0))})
     pct = round_ratio(F.col("__g") + 1, F.col("__nz"), 4)
     rank = round_half_up_int(F.col("indu_ent_cnt") * (F.col("__g") + 1), F.col("__np"))
     return df.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taxlens import config
 from taxlens.functions.columns import add_months, as_date, round_half_up_int, round_ratio, valid_sale
-from taxlens.functions.peers import greater_count, group_count
+from taxlens.functions.peers import peer_counts
 
 T = config.THRESHOLDS
 
@@ -133,8 +133,7 @@ def rank_decline(lines: DataFrame, profile: DataFrame, today=config.DEFAULT_TODA
     periods = prof.withColumn("period", F.explode(F.array(F.lit("now"), F.lit("before"))))
     df = periods.join(per, ["ent_tax_id", "period"], "left")
     peer = F.col("value").isNotNull()
-    df = greater_count(df, "value", peer, by=("indu_cd", "period"))
-    df = group_count(df, peer, "__n", by=("indu_cd", "period"))
+    df = peer_counts(df, {"__g": ("value", peer)}, {"__n": F.count_if(peer)}, by=("indu_cd", "period"), key=("ent_tax_id", "period"))
     df = df.select(
         "ent_tax_id", "period",
         round_half_up_int(F.col("indu_ent_cnt") * (F.col("__g") + 1), F.col("__n")).alias("rank"),
