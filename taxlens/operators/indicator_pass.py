@@ -126,11 +126,14 @@ def _product_facts(lines: DataFrame, dates) -> DataFrame:
 
 
 def indicator_facts(monthly, profile, purchases, filings, input_tax, lines, dates) -> DataFrame:
-    """One row per (profile enterprise, as_of) with every fact the indicators need."""
+    """One row per (profile enterprise, as_of) with every fact the indicators need.
+
+    A profile with an ``as_of`` of its own holds for that date only; any other for all dates.
+    """
     mf, stable_buyers = _monthly_facts(monthly, dates)
     pf, stable_sup = _purchase_facts(purchases, dates)
-    base = _with_dates(
-        profile.select("ent_tax_id", "indu_cd", "indu_ent_cnt", F.substring("pro_tax_cd", 1, 7).alias("p7")), dates)
+    base = profile if "as_of" in profile.columns else _with_dates(profile, dates)
+    base = base.select(*KEY, "indu_cd", "indu_ent_cnt", F.substring("pro_tax_cd", 1, 7).alias("p7"))
     out = (
         base.join(mf, list(KEY), "left").join(stable_buyers, list(KEY), "left")
         .join(pf, list(KEY), "left").join(stable_sup, list(KEY), "left")

@@ -103,27 +103,10 @@ def enterprise_profile(lines: DataFrame, tax_code_names: DataFrame, today=config
     7-character prefix, chosen independently, ties to the smaller prefix. Codes that are
     null or shorter than 2 bytes count as the unknown code.
     """
-    start = profile_window_start(today)
-    code = F.when(
-        F.col("tax_code").isNull() | (F.octet_length("tax_code") < 2), F.lit(config.UNKNOWN_TAX_CODE)
-    ).otherwise(F.col("tax_code"))
-    recent = lines.where(F.col("receipt_date") >= F.lit(start)).select(
-        "ent_tax_id", "ent_nm", "ttl_amount",
-        F.substring(code, 1, 7).alias("prefix"),
-    )
-    # One pass over the lines; the 5-prefix sums are re-aggregated from the 7-prefix sums.
-    sums = recent.groupBy("ent_tax_id", "prefix").agg(F.sum("ttl_amount").alias("amt"), F.max("ent_nm").alias("nm"))
-    sums = sums.withColumns({"pro": F.concat("prefix", F.lit("0" * 12)), "indu": F.concat(F.substring("prefix", 1, 5), F.lit("0" * 14))})
-    # The largest amount wins, ties to the smaller prefix: the minimum of (-amount, prefix).
-    best_pro = sums.groupBy("ent_tax_id").agg(
-        F.min_by("pro", F.struct(-F.col("amt"), F.col("pro"))).alias("pro_tax_cd"),
-        F.max("nm").alias("ent_nm"),
-    )
-    per_indu = sums.groupBy("ent_tax_id", "indu").agg(F.sum("amt").alias("amt"))
-    best_indu = per_indu.groupBy("ent_tax_id").agg(
-        F.min_by("indu", F.struct(-F.col("amt"), F.col("indu"))).alias("indu_cd"))
+    recent = lines.where(F.col("receipt_date") >= F.lit(profile_window_start(today)))
+    sums = recent.groupBy("ent_tax_id", code_prefix()).agg(F.sum("ttl_amount").alias("amt"), F.max("ent_nm").alias("nm"))
+    prof = main_codes(sums, ["ent_tax_id"])
     labels = tax_code_names.select("pro_tax_cd", "pro_tax_nm")
-    prof = best_pro.join(best_indu, "ent_tax_id")
     prof = (
         prof.join(labels.withColumnRenamed("pro_tax_cd", "indu_cd").withColumnRenamed("pro_tax_nm", "indu_nm"),
                   "indu_cd", "left")
@@ -134,16 +117,55 @@ def enterprise_profile(lines: DataFrame, tax_code_names: DataFrame, today=config
     )
 
 
-def industry_population(profile: DataFrame, market_size: int = config.MARKET_SIZE) -> DataFrame:
+def code_prefix():
+    """The product prefix of a line's tax code, unknown where the code is null or too short."""
+    code = F.when(
+        F.col("tax_code").isNull() | (F.octet_length("tax_code") < 2), F.lit(config.UNKNOWN_TAX_CODE)
+    ).otherwise(F.col("tax_code"))
+    return F.substring(code, 1, 7).alias("prefix")
+
+
+def main_codes(sums: DataFrame, key: list[str]) -> DataFrame:
+    """Industry, main product and name per ``key`` from amounts per key and product prefix."""
+    # The 5-prefix sums are re-aggregated from the 7-prefix sums.
+    sums = sums.withColumns({"pro": F.concat("prefix", F.lit("0" * 12)), "indu": F.concat(F.substring("prefix", 1, 5), F.lit("0" * 14))})
+    # The largest amount wins, ties to the smaller prefix: the minimum of (-amount, prefix).
+    best_pro = sums.groupBy(*key).agg(
+        F.min_by("pro", F.struct(-F.col("amt"), F.col("pro"))).alias("pro_tax_cd"),
+        F.max("nm").alias("ent_nm"),
+    )
+    per_indu = sums.groupBy(*key, "indu").agg(F.sum("amt").alias("amt"))
+    best_indu = per_indu.groupBy(*key).agg(
+        F.min_by("indu", F.struct(-F.col("amt"), F.col("indu"))).alias("indu_cd"))
+    return best_pro.join(best_indu, key)
+
+
+def profiles_at(lines: DataFrame, dates) -> DataFrame:
+    """What each seller's profile was at each of ``dates``, from the lines before that date alone.
+
+    The lines are read and summed once for all dates.
+    """
+    spans = [(as_date(d), profile_window_start(d)) for d in dates]
+    used = lines.where((F.col("receipt_date") >= F.lit(min(s for _, s in spans))) & (F.col("receipt_date") < F.lit(max(d for d, _ in spans))))
+    at = []
+    for date, start in spans:
+        inside = (F.col("receipt_date") >= F.lit(start)) & (F.col("receipt_date") < F.lit(date))
+        at.append(F.struct(F.lit(date).alias("as_of"), F.sum(F.when(inside, F.col("ttl_amount"))).alias("amt"),
+                           F.max(F.when(inside, F.col("ent_nm"))).alias("nm"), F.count_if(inside).alias("n")))
+    sums = used.groupBy("ent_tax_id", code_prefix()).agg(F.array(*at).alias("at")).select("ent_tax_id", "prefix", F.inline("at"))
+    return industry_population(main_codes(sums.where("n > 0"), ["ent_tax_id", "as_of"]), by=("as_of",))
+
+
+def industry_population(profile: DataFrame, market_size: int = config.MARKET_SIZE, by: tuple = ()) -> DataFrame:
     """indu_ent_cnt = round(market_size x enterprises in the industry / all enterprises), half up.
 
     The per-industry counts are one small aggregate; the grand total is a window over
     that aggregate (one row per industry), never over the enterprises.
     """
-    per = profile.groupBy("indu_cd").agg(F.count(F.lit(1)).alias("__n"))
-    per = per.withColumn("__all", F.sum("__n").over(Window.partitionBy()))
-    per = per.select("indu_cd", round_half_up_int(F.lit(market_size) * F.col("__n"), F.col("__all")).alias("indu_ent_cnt"))
-    return profile.drop("indu_ent_cnt").join(per, "indu_cd", "left")
+    per = profile.groupBy(*by, "indu_cd").agg(F.count(F.lit(1)).alias("__n"))
+    per = per.withColumn("__all", F.sum("__n").over(Window.partitionBy(*by)))
+    per = per.select(*by, "indu_cd", round_half_up_int(F.lit(market_size) * F.col("__n"), F.col("__all")).alias("indu_ent_cnt"))
+    return profile.drop("indu_ent_cnt").join(per, [*by, "indu_cd"], "left")
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.operators import analytics, delivery, indicator_pass, invoices, logs, monitoring, reconciliation, reports, screening
+from taxlens.operators import analytics, backtest, delivery, indicator_pass, invoices, logs, monitoring, reconciliation, reports, screening
 from taxlens.operators import indicators as ind
 from taxlens.operators import scorecard as scorecard_ops
 from taxlens.operators import warehouse as wh
@@ -169,6 +169,24 @@ def score_weights(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) ->
     return scorecard_ops.score_weights(s.weight_sheets, s.loan_requests, today)
 
 
+def _cases(spark: SparkSession, root: str, dates) -> DataFrame:
+    """Indicator scores of every enterprise at past dates, and whether it stopped invoicing afterwards."""
+    ctx = RunContext(spark, root)
+    table = indicator_pass.indicator_table_at(ctx.monthly, wh.profiles_at(ctx.lines, dates), ctx.purchases, ctx.filings,
+                                              ctx.input_tax, ctx.lines, dates)
+    return materialize(backtest.scored_cases(scorecard_ops.indicator_scores(table), ctx.lines, dates), "scored-cases")
+
+
+def score_backtest(spark: SparkSession, root: str, dates=backtest.DATES, today=config.DEFAULT_TODAY) -> DataFrame:
+    """How many enterprises of each score band stopped invoicing, per past date and loan product."""
+    return backtest.stop_rates(_cases(spark, root, dates), score_weights(spark, root, today))
+
+
+def fit_score_weights(spark: SparkSession, root: str, dates=backtest.DATES) -> DataFrame:
+    """Indicator weights that separate lasting enterprises from those that stopped invoicing."""
+    return backtest.fit_weights(_cases(spark, root, dates))
+
+
 # Reports ----------------------------------------------------------------------
 
 def report_wording(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
