@@ -152,6 +152,23 @@ def classified_visits(lines: DataFrame) -> DataFrame:
     ).select("kind", "ent_tax_id", "visit_time", "visit_status", "error_des")
 
 
+def collection_failures(visits: DataFrame) -> DataFrame:
+    """One row per kind and enterprise whose latest visit failed: since when, how often and with what error.
+
+    ``failures`` are the failed visits after the latest one that did not fail. Both steps
+    combine before they shuffle, so an enterprise with very many visits fills no task.
+    """
+    key = ["kind", "ent_tax_id"]
+    status = F.coalesce("visit_status", F.lit(""))
+    dated = visits.where("visit_time is not null").withColumn("failed", status.endswith("失败"))
+    last = dated.groupBy(*key).agg(F.max(F.when(~F.col("failed"), F.col("visit_time"))).alias("last_other"),
+                                   F.max(F.when(status.contains("成功"), F.col("visit_time"))).alias("last_success"))
+    open_ones = dated.where("failed").join(last, key).where("last_other is null or visit_time > last_other")
+    return open_ones.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("failures"), F.min("visit_time").alias("failing_since"), F.max("visit_time").alias("last_failure"),
+        F.max_by("error_des", "visit_time").alias("last_error"), F.max("last_success").alias("last_success"))
+
+
 def insert_new_visits(stored: DataFrame | None, new: DataFrame) -> DataFrame:
     """Stored visits plus new ones whose (kind, ent_tax_id, visit_time) is not stored yet."""
     if stored is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.functions.columns import add_months, as_date, round_half_up_int, round_ratio, valid_sale
+from taxlens.functions.columns import YearWindows, add_months, as_date, round_half_up_int, round_ratio, valid_sale
 from taxlens.functions.peers import peer_counts
 
 T = config.THRESHOLDS
@@ -53,6 +53,24 @@ def active_loans(loans: DataFrame, applications: DataFrame, today=config.DEFAULT
     )
 
 
+def buyer_exposure(monthly: DataFrame, loans: DataFrame, pending: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Buyers to whom at least two borrowers or applicants sold in the last year, and how much depends on them.
+
+    ``top_share`` is the largest share that the buyer has in one such enterprise's whole sales,
+    those to unnamed buyers included.
+    """
+    enterprises = loans.select("ent_tax_id", F.lit(1).alias("funded")).unionByName(pending.select("ent_tax_id", F.lit(0).alias("funded")))
+    enterprises = enterprises.where("ent_tax_id is not null").groupBy("ent_tax_id").agg(F.max("funded").alias("funded"))
+    year = monthly.where(YearWindows(as_of).in_y1_mon(F.col("receipt_mon"))).join(enterprises, "ent_tax_id")
+    sold = year.groupBy("ent_tax_id", "funded", "buy_ent_nm").agg(F.sum("amount").alias("amount"))
+    whole = year.groupBy("ent_tax_id").agg(F.sum("amount").alias("whole"))
+    named = sold.where("buy_ent_nm <> '' and amount > 0").join(whole, "ent_tax_id")
+    share = F.when(F.col("whole") > 0, F.round(F.col("amount").cast("double") / F.col("whole").cast("double"), 4))
+    return named.groupBy("buy_ent_nm").agg(
+        F.count(F.lit(1)).alias("enterprises"), F.sum("funded").alias("funded"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.max(share).alias("top_share")).where("enterprises > 1")
+
+
 def inactivity_grade(lines: DataFrame, today=config.DEFAULT_TODAY) -> DataFrame:
     """Days since each seller's last invoice of any flag, graded at > 60, 90, 120."""
     t = as_date(today)

@@ -171,7 +171,7 @@ def score_weights(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) ->
 
 def _cases(spark: SparkSession, root: str, dates) -> DataFrame:
     """Indicator scores of every enterprise at past dates, and whether it stopped invoicing afterwards."""
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root, shared=True)
     table = indicator_pass.indicator_table_at(ctx.monthly, wh.profiles_at(ctx.lines, dates), ctx.purchases, ctx.filings,
                                               ctx.input_tax, ctx.lines, dates)
     return materialize(backtest.scored_cases(scorecard_ops.indicator_scores(table), ctx.lines, dates), "scored-cases")
@@ -356,6 +356,12 @@ def active_loans(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) ->
     return monitoring.active_loans(s.loan_funds, s.loan_requests, today)
 
 
+def buyer_exposure(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Buyers on whom several borrowers and applicants depend."""
+    ctx = RunContext(spark, root, today)
+    return monitoring.buyer_exposure(ctx.monthly, active_loans(spark, root, today), pending_applications(spark, root), as_of)
+
+
 def inactivity_grade(spark: SparkSession, root: str, today=config.DEFAULT_TODAY) -> DataFrame:
     return monitoring.inactivity_grade(RunContext(spark, root, today).lines, today)
 
@@ -433,6 +439,11 @@ def filing_visit_status(spark: SparkSession, root: str) -> DataFrame:
     return logs.filing_visit_status(log_visits(spark, root))
 
 
+def collection_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Enterprises whose data collection is failing now, for each kind of collection."""
+    return logs.collection_failures(logs.classified_visits(Warehouse(spark, root).collector_log))
+
+
 def collector_log_job(spark: SparkSession, root: str, today=config.DEFAULT_TODAY, since=None,
                       store_path: str | None = None) -> DataFrame:
     """Classify the window's visits and insert-if-new into the visit store (when given).

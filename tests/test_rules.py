@@ -168,6 +168,16 @@ def test_overlapping_periods_count_their_invoices_in_full(spark):
     assert {tuple(r)[:3]: r.total for r in got.collect()} == dict(zip(periods, map(D, (11, 110, 10, 0, 0, 0))))
 
 
+def test_collection_failures_since_the_last_other_visit(spark):
+    at = lambda h: dt.datetime(2019, 10, 1, h)
+    rows = [("sales", "a", at(1), "采集成功", None), ("sales", "a", at(2), "登录失败", "e2"), ("sales", "a", at(3), None, None),
+            ("sales", "a", at(4), "登录失败", "e4"), ("sales", "a", at(5), "登录失败", None), ("sales", "a", None, "采集成功", None),
+            ("shenbao", "a", at(1), "登录失败", "x"), ("sales", "b", at(1), "登录失败", "x"), ("sales", "b", at(2), "已采集成功", None)]
+    df = spark.createDataFrame(rows, "kind string, ent_tax_id string, visit_time timestamp, visit_status string, error_des string")
+    assert {tuple(r) for r in logs.collection_failures(df).collect()} == {
+        ("sales", "a", 2, at(4), at(5), None, at(1)), ("shenbao", "a", 1, at(1), at(1), "x", None)}
+
+
 def test_layout_a_serial_date_and_code_choice(spark):
     hdr = [None] * 75
     hdr[0], hdr[1], hdr[2], hdr[6], hdr[11] = "004", "C1", "N1", "43647.75", "0"
