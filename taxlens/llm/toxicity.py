@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,9 @@ PRIOR_VOTES = 0.3
 # Beginnings of words that count as terms of their own, so that inflected forms match.
 STEM_LENGTHS = (4, 5, 6, 7)
 LEAST_TOXIC_TEXTS = 3
-LEAST_SURPRISE = 2.0
+# How far beyond chance a term must lean to toxic examples, for each power of ten of their
+# number: more examples bring more terms, and with them more that lean by chance.
+SURPRISE_PER_POWER = 0.75
 # How many times more frequent in toxic examples than in others a term must be.
 LEAST_LIFT = 3.0
 
@@ -167,7 +169,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     expected = (F.col("toxic") + F.col("clean")) * toxic_total / (clean_total + toxic_total)
     surprise = (F.col("toxic") - expected) / F.sqrt(expected * clean_total / (clean_total + toxic_total))
     lifted = F.col("toxic") * clean_total >= LEAST_LIFT * F.col("clean") * toxic_total
-    best = summed.filter((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (surprise >= LEAST_SURPRISE) & lifted).select("term")
+    best = summed.filter((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (surprise >= SURPRISE_PER_POWER * log10(toxic_total)) & lifted).select("term")
     # Bounded by the words of the examples.
     vocabulary = {r["term"]: k for k, r in enumerate(best.orderBy("term").collect())}
 
