@@ -21,13 +21,17 @@ def _share(amount, whole):
 def counterparty_table(amounts: DataFrame, k: int = 10) -> DataFrame:
     """Top-k rows of (ent_tax_id, counterparty, amount) plus a '合计' total row (rank_no 0).
 
-    Shares use the enterprise's whole amount over all counterparties; the total row
-    uses the unrounded sum of the listed amounts.
+    Unnamed counterparties are never listed, but shares use the enterprise's whole amount,
+    theirs included; the total row uses the unrounded sum of the listed amounts.
     """
+    return listed_with_total(*_ranked_and_whole(amounts, k))
+
+
+def _ranked_and_whole(amounts: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     w = Window.partitionBy("ent_tax_id").orderBy(F.col("amount").desc_nulls_last(), F.col("counterparty").asc())
     whole = amounts.groupBy("ent_tax_id").agg(F.sum("amount").alias("__whole"))
-    ranked = amounts.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
-    return listed_with_total(ranked, whole)
+    named = amounts.where(F.col("counterparty").isNotNull())
+    return named.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k), whole
 
 
 def listed_with_total(ranked: DataFrame, whole: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def listed_with_total(ranked: DataFrame, whole: DataFrame) -> DataFrame:
 def supplier_amounts(valid_purchases: DataFrame, as_of) -> DataFrame:
     yw = YearWindows(as_of)
     return (
-        valid_purchases.where(yw.in_y1_mon(F.col("deduct_period")) & F.col("sale_ent_id").isNotNull())
+        valid_purchases.where(yw.in_y1_mon(F.col("deduct_period")))
         .groupBy("ent_tax_id", F.col("sale_ent_id").alias("counterparty"))
         .agg(F.sum("amount").alias("amount"))
     )
@@ -57,7 +61,7 @@ def supplier_amounts(valid_purchases: DataFrame, as_of) -> DataFrame:
 def customer_amounts(monthly: DataFrame, as_of) -> DataFrame:
     yw = YearWindows(as_of)
     return (
-        monthly.where(yw.in_y1_mon(F.col("receipt_mon")) & F.col("buy_ent_nm").isNotNull())
+        monthly.where(yw.in_y1_mon(F.col("receipt_mon")))
         .groupBy("ent_tax_id", F.col("buy_ent_nm").alias("counterparty"))
         .agg(F.sum("amount").alias("amount"))
     )
@@ -74,9 +78,7 @@ def top_customers(monthly: DataFrame, as_of=config.DEFAULT_AS_OF, k: int = 10) -
 
 
 def _stable_table(amounts: DataFrame, stable: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("ent_tax_id").orderBy(F.col("amount").desc_nulls_last(), F.col("counterparty").asc())
-    whole = amounts.groupBy("ent_tax_id").agg(F.sum("amount").alias("__whole"))
-    ranked = amounts.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
+    ranked, whole = _ranked_and_whole(amounts, k)
     kept = ranked.join(stable, ["ent_tax_id", "counterparty"], "left_semi")
     return listed_with_total(kept, whole)
 

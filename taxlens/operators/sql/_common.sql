@@ -90,11 +90,11 @@ WHERE item_nm LIKE '%增值税%' AND end_date >= DATE '2017-10-01' AND end_date
 GROUP BY 1
 -- cte: sup_amounts
 SELECT ent_tax_id, sale_ent_id AS counterparty, SUM(amount) AS amount
-FROM valid_pur WHERE deduct_period >= '2018-10' AND deduct_period < '2019-10' AND sale_ent_id IS NOT NULL
+FROM valid_pur WHERE deduct_period >= '2018-10' AND deduct_period < '2019-10'
 GROUP BY 1, 2
 -- cte: cus_amounts
 SELECT ent_tax_id, buy_ent_nm AS counterparty, SUM(amount) AS amount
-FROM monthly_sum WHERE receipt_mon >= '2018-10' AND receipt_mon < '2019-10' AND buy_ent_nm IS NOT NULL
+FROM monthly_sum WHERE receipt_mon >= '2018-10' AND receipt_mon < '2019-10'
 GROUP BY 1, 2
 -- cte: pending
 SELECT * FROM loan_requests WHERE apply_status IS NULL OR apply_status = '2'

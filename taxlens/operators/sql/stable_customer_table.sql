@@ -1,10 +1,10 @@
 -- uses: cus_amounts, monthly_sum
 WITH ranked AS (
-    SELECT a.*, row_number() OVER (PARTITION BY ent_tax_id ORDER BY amount DESC, counterparty) AS rank_no,
+    SELECT a.*, row_number() OVER (PARTITION BY ent_tax_id, counterparty IS NULL ORDER BY amount DESC, counterparty) AS rank_no,
            SUM(amount) OVER (PARTITION BY ent_tax_id) AS whole
     FROM cus_amounts a
 ),
-listed AS (SELECT * FROM ranked WHERE rank_no <= 10 AND (ent_tax_id, counterparty) IN (
+listed AS (SELECT * FROM ranked WHERE counterparty IS NOT NULL AND rank_no <= 10 AND (ent_tax_id, counterparty) IN (
         SELECT ent_tax_id, buy_ent_nm FROM (
             SELECT ent_tax_id, yr, buy_ent_nm,
                    row_number() OVER (PARTITION BY ent_tax_id, yr ORDER BY amt DESC, buy_ent_nm) AS rn

@@ -1,10 +1,10 @@
 -- uses: sup_amounts, valid_pur
 WITH ranked AS (
-    SELECT a.*, row_number() OVER (PARTITION BY ent_tax_id ORDER BY amount DESC, counterparty) AS rank_no,
+    SELECT a.*, row_number() OVER (PARTITION BY ent_tax_id, counterparty IS NULL ORDER BY amount DESC, counterparty) AS rank_no,
            SUM(amount) OVER (PARTITION BY ent_tax_id) AS whole
     FROM sup_amounts a
 ),
-listed AS (SELECT * FROM ranked WHERE rank_no <= 10 AND (ent_tax_id, counterparty) IN (
+listed AS (SELECT * FROM ranked WHERE counterparty IS NOT NULL AND rank_no <= 10 AND (ent_tax_id, counterparty) IN (
         SELECT t.ent_tax_id, t.counterparty FROM (
             SELECT p.ent_tax_id, p.sale_ent_id AS counterparty, count(DISTINCT floor(month(p.receipt_date) / 3)) AS nb
             FROM valid_pur p WHERE p.deduct_period >= '2018-10' AND p.deduct_period < '2019-10' AND p.sale_ent_id IS NOT NULL

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from taxlens.operators import analytics, indicators, invoices, logs, monitoring, reconciliation, screening, warehouse
+from taxlens.operators import analytics, indicators, invoices, logs, monitoring, reconciliation, reports, screening, warehouse
 from taxlens.operators import scorecard as sc
 
 D = Decimal
@@ -168,6 +168,13 @@ def test_overlapping_periods_count_their_invoices_in_full(spark):
     assert {tuple(r)[:3]: r.total for r in got.collect()} == dict(zip(periods, map(D, (11, 110, 10, 0, 0, 0))))
 
 
+def test_shares_count_unnamed_buyers_in_the_whole(spark):
+    rows = [("e", "a", "2019-01", D(60)), ("e", None, "2019-02", D(40)), ("e", "b", "2019-03", D(100)), ("f", None, "2019-03", D(5))]
+    monthly = spark.createDataFrame(rows, "ent_tax_id string, buy_ent_nm string, receipt_mon string, amount decimal(28,2)")
+    got = {(r.rank_no, r.counterparty, r.share) for r in reports.top_customers(monthly).collect()}
+    assert got == {(1, "b", "50.00%"), (2, "a", "30.00%"), (0, "合计", "80.00%")}
+
+
 def test_collection_failures_since_the_last_other_visit(spark):
     at = lambda h: dt.datetime(2019, 10, 1, h)
     rows = [("sales", "a", at(1), "采集成功", None), ("sales", "a", at(2), "登录失败", "e2"), ("sales", "a", at(3), None, None),
