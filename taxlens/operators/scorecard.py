@@ -92,9 +92,6 @@ def scorecard(scores: DataFrame, weights: DataFrame) -> DataFrame:
     return pts.groupBy("ent_tax_id", "as_of").agg(*aggs, F.round(F.sum("points"), 2).alias("total"))
 
 
-SECTIONS = {"industry": ("I1",), "standing": ("I2", "I3", "I4", "I5", "I6", "I7"), "stability": ("I8", "I9", "I10"), "growth": ("I11", "I12", "I13")}
-
-
 def score_weights(sheets: DataFrame, requests: DataFrame, today) -> DataFrame:
     """Weights per loan product and indicator from each product's sheet in force.
 
@@ -102,7 +99,7 @@ def score_weights(sheets: DataFrame, requests: DataFrame, today) -> DataFrame:
     twice the last load counts, then the larger weight; a missing one weighs 0. Products
     without a sheet weigh all indicators alike.
     """
-    names = [F.struct(F.lit(name).alias("indicator"), F.lit(section).alias("section")) for section, group in SECTIONS.items() for name in group]
+    names = [F.struct(F.lit(name).alias("indicator"), F.lit(section).alias("section")) for section, group in config.SECTIONS.items() for name in group]
     products = sheets.select("product_id").unionByName(requests.select("product_id")).filter("product_id is not null").distinct()
     valid = sheets.filter(F.col("valid_from") <= F.lit(as_date(today)))
     last = valid.groupBy("product_id").agg(F.max("valid_from").alias("valid_from"))
@@ -125,11 +122,3 @@ def score_history_rows(scores: DataFrame, card: DataFrame, profile: DataFrame, r
         *[F.col(i).alias(f"score_{k}") for k, i in enumerate(config.INDICATORS, start=1)],
         "total",
     )
-
-
-def merge_score_history(history: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """History with this run's rows replacing any earlier rows of the same run_ts."""
-    if history is None:
-        return rows
-    runs = rows.select("run_ts").distinct()
-    return history.join(runs, "run_ts", "left_anti").unionByName(rows)

@@ -139,9 +139,14 @@ def indicator_scores(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF)
     return scorecard_ops.indicator_scores(indicator_table(spark, root, as_of))
 
 
-def scorecard(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, weights: dict | None = None) -> DataFrame:
-    scores = indicator_scores(spark, root, as_of)
-    return scorecard_ops.scorecard(scores, scorecard_ops.weights_frame(spark, weights))
+def scorecard(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, weights: dict | None = None,
+              product_id: str | None = None) -> DataFrame:
+    """Section subtotals and total per enterprise, by equal weights, the given ones or those of a loan product."""
+    if product_id is None:
+        table = scorecard_ops.weights_frame(spark, weights)
+    else:
+        table = score_weights(spark, root).where(F.col("product_id") == product_id).drop("product_id")
+    return scorecard_ops.scorecard(indicator_scores(spark, root, as_of), table)
 
 
 def score_history_append(spark: SparkSession, root: str, as_of=config.DEFAULT_AS_OF, run_ts=None,

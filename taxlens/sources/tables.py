@@ -7,7 +7,6 @@ path that is being read: a new snapshot is written beside it.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,16 +66,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot folder under ``base`` and return its path.
-
-    Replacing a table that a plan still reads would corrupt it, so every upsert
-    writes a fresh snapshot and the caller switches to the new path.
-    """
-    path = os.path.join(base, f"snapshot-{uuid.uuid4().hex}")
-    return write_table(df, path, partition_by)
-
-
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where nothing is stored yet; a table that can't be read raises."""
     return spark.read.parquet(path) if child_names(spark, path) else None

@@ -175,6 +175,22 @@ def test_shares_count_unnamed_buyers_in_the_whole(spark):
     assert got == {(1, "b", "50.00%"), (2, "a", "30.00%"), (0, "合计", "80.00%")}
 
 
+def test_rank_decline_over_two_quarters(spark):
+    before, now = dt.date(2019, 5, 1), dt.date(2019, 8, 1)
+    sales = {"a": (400, 100), "b": (300, 400), "c": (200, 300), "d": (100, 200)}
+    rows = [(e, "0", day, str(v)) for e, pair in sales.items() for day, v in zip((before, now), pair)]
+    profile = spark.createDataFrame([(e, "i", 4) for e in [*sales, "none"]], "ent_tax_id string, indu_cd string, indu_ent_cnt long")
+    got = {r.ent_tax_id: (r.rank_before, r.rank_now, r.pct_now, r.change, r.grade) for r in monitoring.rank_decline(_lines(spark, rows), profile).collect()}
+    assert {e: got[e] for e in sales} == {"a": (1, 4, 100.0, 300.0, 3), "b": (2, 1, 25.0, -50.0, 0), "c": (3, 2, 50.0, -33.33, 0), "d": (4, 3, 75.0, -25.0, 0)}
+
+
+def test_alerts_name_the_sections_that_fired(spark):
+    grades = lambda **found: spark.createDataFrame(list(found.items()), "ent_tax_id string, grade int")
+    watch = spark.createDataFrame([("x",), ("y",), ("z",)], "ent_tax_id string")
+    got = monitoring.risk_alerts(watch, grades(x=0, y=0), grades(x=2, other=3), grades(x=0, z=0), grades(x=1, y=0)).collect()
+    assert [(r.ent_tax_id, r.max_grade, r.sections) for r in got] == [("x", 2, "sales,rank")]
+
+
 def test_collection_failures_since_the_last_other_visit(spark):
     at = lambda h: dt.datetime(2019, 10, 1, h)
     rows = [("sales", "a", at(1), "采集成功", None), ("sales", "a", at(2), "登录失败", "e2"), ("sales", "a", at(3), None, None),
