@@ -20,6 +20,7 @@ from taxlens.operators import warehouse as wh
 from taxlens.functions.columns import as_date
 from taxlens.plans.context import RunContext
 from taxlens.session import materialize
+from taxlens.sources import month_store
 from taxlens.sources.tables import Warehouse, newest_version, stored_table, write_version
 
 
@@ -493,16 +494,30 @@ def daily_invoice_load(spark: SparkSession, root: str, out_dir: str | None = Non
     return merged
 
 
-def monthly_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Summary refreshed for the enterprise-months the landing batch touched."""
+def monthly_sales_incremental(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Summary refreshed for the enterprise-months the landing batch touched.
+
+    With ``store_path`` the summary is kept there by month, and only touched months are written.
+    """
     s = Warehouse(spark, root)
     before = wh.current_receipt_lines(s.receipt_lines, s.tax_id_moves)
-    stored_summary = wh.monthly_sales_summary(before)
+    stored = month_store.read_months(spark, store_path) if store_path else None
+    if stored is None:
+        stored = wh.monthly_sales_summary(before)
+        if store_path:
+            stored = materialize(stored, "monthly")
+            month_store.refresh_months(stored, stored, store_path)
     landing = invoices.landing_as_lines(invoices.conformed_lines(s.landing_records))
     merged = wh.remap_tax_ids(invoices.merge_lines(s.receipt_lines, landing), s.tax_id_moves)
     keys = landing.select(*wh.LINE_KEY).distinct()
     touched = invoices.touched_months(before, merged, keys)
-    return invoices.refresh_monthly(stored_summary, merged, touched, wh.monthly_sales_summary)
+    if not store_path:
+        return invoices.refresh_monthly(stored, merged, touched, wh.monthly_sales_summary)
+    touched = materialize(touched, "touched-months")
+    months = touched.select("receipt_mon").distinct()
+    part = invoices.join_null_safe(stored, months, ["receipt_mon"], "left_semi")
+    month_store.refresh_months(invoices.refresh_monthly(part, merged, touched, wh.monthly_sales_summary), months, store_path)
+    return month_store.read_months(spark, store_path)
 
 
 # Analytics ----------------------------------------------------------------------
