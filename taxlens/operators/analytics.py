@@ -3,6 +3,8 @@ and resolution of re-registered tax ids."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,15 @@ def portfolio_funnel(lines: DataFrame, filings: DataFrame, today=config.DEFAULT_
 
 
 def approx_customer_counts(monthly: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null buyer names per (seller, month)."""
+    """HyperLogLog estimate of distinct non-null buyer names per (seller, month), with relative error ``rsd``.
+
+    A sketch grows with the names it has seen, so the many groups of few buyers take little memory.
+    """
+    # Sketches skip empty strings, but not their hashes.
+    name = F.when(F.col("buy_ent_nm").isNotNull(), F.xxhash64("buy_ent_nm"))
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return monthly.groupBy("ent_tax_id", "receipt_mon").agg(
-        F.approx_count_distinct("buy_ent_nm", rsd).cast("long").alias("approx_buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(size))).alias("approx_buyers"))
 
 
 def industry_sales_quantiles(sales_rank: DataFrame, profile: DataFrame, accuracy: int = 10000) -> DataFrame:
