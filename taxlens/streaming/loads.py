@@ -131,7 +131,7 @@ LANDING_LINE_SCHEMA = StructType([
 
 
 def _compacted(spark: SparkSession, state_dir: str):
-    """(newest compacted base with merge provenance, last batch id it holds), or (None, -1)."""
+    """(newest compacted lines of many batches, last batch id they hold), or (None, -1)."""
     done = [int(n.split("=", 1)[1]) for n in child_names(spark, os.path.join(state_dir, "base"))
             if n.startswith("upto=") and _exists(spark, os.path.join(state_dir, "base", n))]
     if not done:
@@ -141,50 +141,50 @@ def _compacted(spark: SparkSession, state_dir: str):
     return base, upto
 
 
+def _loaded_lines(spark: SparkSession, state_dir: str, below: int | None = None) -> DataFrame | None:
+    """Lines that batches (those before ``below``) have brought, compacted ones included; None when there are none."""
+    base, upto = _compacted(spark, state_dir)
+    if base is not None and below is not None and below <= upto:
+        raise ValueError(f"state before batch {below} was compacted away (base holds batches up to {upto})")
+    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
+    if base is None or added is None:
+        return added if base is None else base
+    return base.unionByName(added)
+
+
 def merged_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: DataFrame, tax_id_moves: DataFrame,
                          below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Current line table: stored lines merged with every committed batch (or those before ``below``).
+    """Current line table: ``receipt_lines`` merged with every committed batch (or those before ``below``).
 
-    The stored lines are the newest compacted base when there is one (it already holds
-    the batches up to its mark), else ``receipt_lines``. With ``keys``, only lines with
-    those keys are merged: the versions of other keys cannot change the winner of these,
-    so the merge window sees just the batch's keys.
+    With ``keys``, only lines with those keys are merged: the versions of other keys
+    cannot change the winner of these, so the merge window sees just the batch's keys.
     """
-    base, upto = _compacted(spark, state_dir)
-    if base is not None:
-        if below is not None and below <= upto:
-            raise ValueError(f"state before batch {below} was compacted away (base holds batches up to {upto})")
-        receipt_lines = base
-    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
+    added = _loaded_lines(spark, state_dir, below)
     if keys is not None:
         receipt_lines = invoices.join_null_safe(receipt_lines, keys, wh.LINE_KEY, "left_semi")
         added = invoices.join_null_safe(added, keys, wh.LINE_KEY, "left_semi") if added is not None else None
     if added is None:
-        if base is None:
-            return wh.current_receipt_lines(receipt_lines, tax_id_moves)
-        return wh.remap_tax_ids(base.select(*wh.LINE_COLUMNS), tax_id_moves).select(*wh.LINE_COLUMNS)
+        return wh.current_receipt_lines(receipt_lines, tax_id_moves)
     merged = invoices.merge_lines(receipt_lines, added)
     return wh.remap_tax_ids(merged, tax_id_moves).select(*wh.LINE_COLUMNS)
 
 
-def compact_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: DataFrame) -> int:
-    """Fold the committed batch outputs into a new base snapshot; returns the last batch id it holds.
+def compact_invoice_lines(spark: SparkSession, state_dir: str) -> int:
+    """Fold the committed batch outputs into one snapshot with one row per line key; returns the last batch id it holds.
 
-    Reads stay proportional to the base plus the batches since the last compaction
-    instead of growing with every batch ever loaded. Only batches the stream has
-    committed are folded, so a batch being replayed is never inside a base. Earlier
-    bases and batch outputs are left in place (a reader may still use them).
+    Reads stay proportional to the stored lines and the keys that were loaded, instead of
+    growing with every batch. The stored lines, which are many more, are not written again.
+    Only batches the stream has committed are folded, so a batch being replayed is never
+    inside a snapshot. Earlier snapshots and batch outputs are left in place (a reader may
+    still use them).
     """
-    base, upto = _compacted(spark, state_dir)
+    upto = _compacted(spark, state_dir)[1]
     committed = [int(n) for n in child_names(spark, os.path.join(state_dir, "_offsets", "commits")) if n.isdigit()]
     last = max(committed, default=-1)
-    if last <= upto:
+    lines = _loaded_lines(spark, state_dir, below=last + 1) if last > upto else None
+    if lines is None:
         return upto
-    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below=last + 1, above=upto)
-    stored = base if base is not None else receipt_lines
-    merged = invoices.merge_lines(stored, added, keep_provenance=True) if added is not None else stored
-    merged.select(*LANDING_LINE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-        os.path.join(state_dir, "base", f"upto={last}"))
+    invoices.newest_lines(lines).write.mode("overwrite").parquet(os.path.join(state_dir, "base", f"upto={last}"))
     return last
 
 
@@ -207,11 +207,9 @@ def _keys_in_groups(spark: SparkSession, state_dir: str, receipt_lines: DataFram
                     below: int, groups: DataFrame) -> DataFrame:
     """Line keys with any version (stored, compacted or from batches before ``below``) whose remapped
     seller and month fall in ``groups`` (ent_tax_id, receipt_mon)."""
-    base, upto = _compacted(spark, state_dir)
-    stored = base if base is not None else receipt_lines
     cols = [*wh.LINE_KEY, "ent_tax_id", "receipt_date"]
-    versions = stored.select(*cols)
-    added = _batches(spark, state_dir, "lines", LANDING_LINE_SCHEMA, below, above=upto if base is not None else None)
+    versions = receipt_lines.select(*cols)
+    added = _loaded_lines(spark, state_dir, below)
     if added is not None:
         versions = versions.unionByName(added.select(*cols))
     versions = wh.remap_tax_ids(versions, tax_id_moves).withColumn(
