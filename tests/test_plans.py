@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from taxlens.operators.analytics import approx_customer_counts
 from taxlens.plans import jobs
 
 from comparing import data_dir
@@ -28,3 +29,17 @@ def test_job_plan_stays_in_the_jvm_and_partitioned(spark, name):
     plan = _plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, f"{name}: {found}"
+
+
+@pytest.mark.parametrize("name", ["report_wording", "credit_dossier", "select_reports"])
+def test_reports_derive_the_invoice_lines_once(spark, name):
+    files = getattr(jobs, name)(spark, data_dir("sf0.001")).inputFiles()
+    assert not [f for f in files if "receipt_lines.parquet" in f]
+
+
+def test_approximate_counts_hold_few_groups_at_a_time(spark):
+    rows = [("A", "2019-01", name) for name in ("x", "y", "", None)] + [("A", "2019-02", None), (None, "2019-01", "x"), (None, "2019-01", "x")]
+    counts = approx_customer_counts(spark.createDataFrame(rows, "ent_tax_id string, receipt_mon string, buy_ent_nm string"))
+    assert {tuple(r) for r in counts.collect()} == {("A", "2019-01", 3), ("A", "2019-02", 0), (None, "2019-01", 1)}
+    # This aggregation goes over to sorting when it has many groups.
+    assert "ObjectHashAggregate" in _plan_text(counts)
