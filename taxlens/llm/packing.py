@@ -14,6 +14,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +37,37 @@ LONGEST_CACHED = 64
 END_MARKS = b".,;:!?$#%&*()[]"
 
 
+def _word_model(encoder: Tokenizer) -> Tokenizer:
+    """The tokenizer for lower-case ASCII words: without the steps before its model, where these leave such words whole."""
+    text = encoder.normalizer.normalize_str(ascii_lowercase) if encoder.normalizer else ascii_lowercase
+    parts = encoder.pre_tokenizer.pre_tokenize_str(text) if encoder.pre_tokenizer else [(text, None)]
+    whole = [part for part, _ in parts] == [ascii_lowercase]
+    added = any(token.content.isalpha() for token in encoder.get_added_tokens_decoder().values())
+    return Tokenizer(encoder.model) if whole and not added else encoder
+
+
 @lru_cache(1)
-def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and the words it has encoded, kept by a Python worker for its next tasks."""
-    return Tokenizer.from_str(model), {}
+def _encoder(model: str) -> tuple[Tokenizer, Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer, the one for plain words, and the words they have encoded, kept by a Python worker for its next tasks."""
+    encoder = Tokenizer.from_str(model)
+    return encoder, _word_model(encoder), {}
 
 
-def _encode_words(encoder: Tokenizer, words: list[bytes]) -> dict[bytes, bytes]:
+def _encode_words(encoder: Tokenizer, plain: Tokenizer, words: list[bytes], known: dict[bytes, bytes]) -> dict[bytes, bytes]:
     """Token ids of each word. Words that differ only in case or in the marks at their end are encoded once."""
-    cut = {}
+    cut = []
     for word in words:
         stem = word.rstrip(END_MARKS)
-        cut[word] = (stem.lower(), word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
-    parts = list({part for pair in cut.values() for part in pair})
-    coded = encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-    ids = {p: np.array(c.ids, "<u4").tobytes() for p, c in zip(parts, coded, strict=True)}
-    return {word: ids[stem] + ids[marks] for word, (stem, marks) in cut.items()}
+        cut.append((stem.lower(), word[len(stem):]) if stem[-1:].isalnum() else (word, b""))
+    parts = set(chain.from_iterable(cut))
+    ids = {part: known[part] for part in parts & known.keys()}
+    simple, other = [], []
+    for part in parts - ids.keys():
+        (simple if part.isalpha() else other).append(part)
+    for tokenizer, new in ((plain, simple), (encoder, other)):
+        coded = tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        ids.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded, strict=True))
+    return {word: ids[stem] + ids[marks] for word, (stem, marks) in zip(words, cut, strict=True)}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -64,16 +81,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, doc_id: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = _encoder(model)
+        encoder, plain, known = _encoder(model)
         end = np.uint32(END_ID).tobytes()
         for batch in small_pieces(batches, "text"):
             rows = []
             split = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
-            new = list({w for words in split for w in words if w not in known})
+            new = list(set(chain.from_iterable(split)).difference(known))
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = list({w for words in split for w in words})
-            known.update(_encode_words(encoder, new))
+                new = list(set(chain.from_iterable(split)))
+            known.update(_encode_words(encoder, plain, new, known))
             for k, words in enumerate(split):
                 ids = b"".join([*map(known.__getitem__, words), end])
                 rows += [(k, n, at // 4, min(len(ids) - at, 4 * length) // 4, zlib.crc32(ids[at:at + 4 * length]))
