@@ -22,7 +22,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxlens.llm.text_arrays import is_space, mixed, small_pieces, span_hashes, spans, text_bytes, windows
@@ -156,15 +156,22 @@ def _overlap_reaches(percent: int):
     return run
 
 
-def _linked(tiles: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (low, high) between the roots of linked rows, each row compared to the hubs of its tiles."""
-    other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
+def _possible_pairs(tiles: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Each row with each hub of its tiles that it may be linked to; once, however many tiles they share."""
+    met = F.collect_list("tile").over(Window.partitionBy("node"))
+    other = hubs.select("tile", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"), met.alias("hub_met"))
     fits = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
     differing = sum(F.bit_count(F.col("odd")[k].bitwiseXOR(F.col("hub_odd")[k])) for k in range(PARITY_WORDS))
     # Linked sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
     fits &= (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("hub_size"))
+    first = F.col("tile") == F.array_min(F.array_intersect("met", "hub_met"))
+    return tiles.withColumn("met", met).join(other, "tile").filter((F.col("root") != F.col("hub_root")) & fits & first)
+
+
+def _linked(tiles: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (low, high) between the roots of linked rows, each row compared to the hubs of its tiles."""
     up = F.col("node") < F.col("hub")
-    pairs = tiles.join(other, "tile").filter((F.col("root") != F.col("hub_root")) & fits).select(
+    pairs = _possible_pairs(tiles, hubs, percent).select(
         F.least("node", "hub").alias("one_node"), F.greatest("node", "hub").alias("other_node"),
         F.when(up, F.col("root")).otherwise(F.col("hub_root")).alias("low"), F.when(up, F.col("hub_root")).otherwise(F.col("root")).alias("high")).distinct()
     one, two = (sets.select(F.col("node").alias(f"{g}_node"), F.col("grams").alias(g)) for g in ("one", "other"))
@@ -220,23 +227,21 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     met = tiles.select("node").distinct()
     roots = materialize(nodes.join(met, "node").select("node", F.col("node").alias("root"), "n_shingles", "odd"), "roots")
-    edges, heads, compared = None, 1, False
-    while not compared or not edges.isEmpty():
-        if not compared:
-            placed = tiles.join(roots, "node")
-            several = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b")).filter("a != b")
-            tiles = materialize(placed.join(several.select("tile", "n"), "tile"), "tiles")
-            slot = F.when(F.col("n") <= SMALL_TILE * heads, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
-            head = F.min(F.struct("node", "root", "n_shingles", "odd"))
-            hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
-            links = _linked(tiles, hubs, sets, percent)
-            edges = materialize(links if edges is None else links.unionByName(edges), "links")
-            # A row that all others of its tile were compared to is done there.
-            tiles = materialize(tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node"), "tiles")
-            compared = tiles.isEmpty()
-            heads *= MORE_HEADS
-        if not edges.isEmpty():
+    heads = 1
+    while not tiles.isEmpty():
+        placed = tiles.join(roots, "node")
+        several = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b")).filter("a != b")
+        tiles = materialize(placed.join(several.select("tile", "n"), "tile"), "tiles")
+        slot = F.when(F.col("n") <= SMALL_TILE * heads, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(heads)))
+        head = F.min(F.struct("node", "root", "n_shingles", "odd"))
+        hubs = materialize(tiles.groupBy("tile", slot.alias("slot")).agg(head.alias("hub")).select("tile", "hub.*"), "hubs")
+        edges = materialize(_linked(tiles, hubs, sets, percent), "links")
+        # All links found so far are merged before more rows are compared, so that no linked rows meet again.
+        while not edges.isEmpty():
             roots, edges = _merge(roots, edges)
+        # A row that all others of its tile were compared to is done there.
+        tiles = materialize(tiles.join(hubs.select("tile", "node"), ["tile", "node"], "left_anti").select("tile", "node"), "tiles")
+        heads *= MORE_HEADS
 
     of_set = nodes.join(roots.select("node", "root"), "node", "left").select(*same, F.coalesce("root", "node").alias("root"))
     joined = rows.drop("tiles", "odd").join(of_set, same, "left").withColumn("root", F.coalesce("root", -1 - F.col("row")))
