@@ -218,34 +218,37 @@ def _keys_in_groups(spark: SparkSession, state_dir: str, receipt_lines: DataFram
     return hit.select(*wh.LINE_KEY).distinct()
 
 
-def _refresh_summary(spark: SparkSession, state_dir: str, batch_lines: DataFrame, batch_id: int,
+def _refresh_summary(spark: SparkSession, state_dir: str, batch_id: int,
                      receipt_lines: DataFrame, tax_id_moves: DataFrame) -> None:
     """Recompute the enterprise-months batch ``batch_id`` touched and rewrite only their month partitions.
 
     Replaying a batch recomputes the same groups from the same committed lines, so the
     rewrite is idempotent. A month left without any group keeps one placeholder row
     (null enterprise) so that the dynamic overwrite still replaces its old rows.
+
+    Line keys and enterprise-months grow with the lines and are joined many times. They are stored
+    once, and the merge hint keeps Spark from sending them through the driver for each join.
     """
-    keys = batch_lines.select(*wh.LINE_KEY).distinct()
+    batch_lines = spark.read.schema(LANDING_LINE_SCHEMA).parquet(_batch_path(state_dir, "lines", batch_id))
+    keys = materialize(batch_lines.select(*wh.LINE_KEY).distinct(), "batch-keys").hint("merge")
     before = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id, keys=keys)
     after_keys = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=keys)
-    touched = invoices.touched_months(before, after_keys, keys).persist()
+    touched = materialize(invoices.touched_months(before, after_keys, keys), "touched-months").hint("merge")
     # Only keys with a version in a touched group can have their winner there: merge just those.
-    hit = _keys_in_groups(spark, state_dir, receipt_lines, tax_id_moves, batch_id + 1, touched)
+    hit = materialize(_keys_in_groups(spark, state_dir, receipt_lines, tax_id_moves, batch_id + 1, touched),
+                      "touched-keys").hint("merge")
     after = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=hit)
-    months = touched.select("receipt_mon").distinct()
+    months = materialize(touched.select("receipt_mon").distinct(), "months")
     stored = invoices.join_null_safe(stored_monthly_summary(spark, state_dir), months, ["receipt_mon"], "left_semi")
-    refreshed = invoices.refresh_monthly(stored, after, touched, wh.monthly_sales_summary)
+    # Materialise before writing: the output replaces partitions this plan reads.
+    refreshed = materialize(invoices.refresh_monthly(stored, after, touched, wh.monthly_sales_summary), "summary-refresh")
     placeholders = invoices.join_null_safe(months, refreshed.select("receipt_mon").distinct(), ["receipt_mon"],
                                            "left_anti").select(
         F.lit(None).cast("string").alias("ent_tax_id"), F.lit(None).cast("string").alias("buy_ent_nm"),
         "receipt_mon", F.lit(None).cast("decimal(28,2)").alias("amount"))
-    # Materialise before writing: the output replaces partitions this plan reads.
-    out = materialize(refreshed.select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount").unionByName(placeholders),
-                      "summary-refresh")
+    out = refreshed.select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount").unionByName(placeholders)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("receipt_mon").parquet(
         os.path.join(state_dir, "summary"))
-    touched.unpersist()
 
 
 def _whole_archives(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -284,7 +287,7 @@ def start_invoice_load(spark: SparkSession, landing_dir: str, state_dir: str, re
             lines = invoices.landing_as_lines(invoices.conformed_lines(_whole_archives(spark, state_dir, batch, batch_id)))
             lines.write.mode("overwrite").parquet(_batch_path(state_dir, "lines", batch_id))
             if keep_summary:
-                _refresh_summary(spark, state_dir, lines, batch_id, receipt_lines, tax_id_moves)
+                _refresh_summary(spark, state_dir, batch_id, receipt_lines, tax_id_moves)
         finally:
             batch.unpersist()
 

@@ -34,3 +34,21 @@ def test_compaction_writes_loaded_lines_only(spark, tmp_path):
     after = loads.merged_invoice_lines(spark, state, stored, moves).collect()
     assert sorted(before) == sorted(after)
     assert sorted((r.invoice_no, int(r.amount)) for r in after) == [("1", 1), ("2", 20)]
+
+
+def test_summary_refresh_shuffles_keys_that_grow_with_the_lines(spark, tmp_path, monkeypatch):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    stored = spark.createDataFrame([_line("1", 1, dt.datetime(2019, 10, 2))], loads.LANDING_LINE_SCHEMA[:len(wh.LINE_COLUMNS)])
+    moves = spark.createDataFrame([], "old_tax_id string, new_tax_id string")
+    spark.createDataFrame([(DAY, "a.zip", "XXFP.txt", 1, [""])], loads.LANDING_SCHEMA).write.parquet(landing)
+    plans, materialize = [], loads.materialize
+
+    def stored_once(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(loads, "materialize", stored_once)
+    loads.start_invoice_load(spark, landing, state, stored, moves).awaitTermination()
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and ("__o_invoice_no" in line or "__o_ent_tax_id" in line)]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+    assert [(r.ent_tax_id, r.receipt_mon, int(r.amount)) for r in loads.stored_monthly_summary(spark, state).collect()] == [("E", "2019-10", 1)]
