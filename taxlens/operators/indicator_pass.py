@@ -12,7 +12,7 @@ same values with the scoring date as a column:
   all six peer ranks are counted from them, without a task that holds an industry.
 
 Several dates (the screening run needs two) multiply the fact rows by the number of
-dates through ``explode`` of a literal array, never through a join.
+dates through a literal array, never through a join.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxlens import config
-from taxlens.functions.columns import as_date, decimal_growth, round_half_up_int, round_ratio, valid_sale
+from taxlens.functions.columns import YearWindows, decimal_growth, round_half_up_int, round_ratio, valid_sale
 from taxlens.functions.peers import peer_counts
 from taxlens.operators.warehouse import vat_filings
 
@@ -30,36 +30,28 @@ PEERS = ("indu_cd", "as_of")
 
 
 def _with_dates(df: DataFrame, dates) -> DataFrame:
-    arr = F.array(*[F.lit(as_date(d)) for d in dates])
-    return df.withColumn("as_of", F.explode(arr))
-
-
-def _mon(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM")
-
-
-def _y1_start() -> Column:
-    return F.add_months(F.col("as_of"), -12)
-
-
-def _y0_start() -> Column:
-    return F.add_months(F.col("as_of"), -24)
+    """Every row at every date, with the bounds of the two years before the date as days and as 'yyyy-MM' months."""
+    years = [YearWindows(d) for d in dates]
+    return df.select("*", F.inline(F.array(*[
+        F.struct(F.lit(y.as_of).alias("as_of"), F.lit(y.y1_start).alias("__y1_start"), F.lit(y.y0_start).alias("__y0_start"),
+                 F.lit(y.mon_end).alias("__mon_end"), F.lit(y.mon_y1).alias("__mon_y1"), F.lit(y.mon_y0).alias("__mon_y0"))
+        for y in years])))
 
 
 def _in_y1_mon(c: Column) -> Column:
-    return (c >= _mon(_y1_start())) & (c < _mon(F.col("as_of")))
+    return (c >= F.col("__mon_y1")) & (c < F.col("__mon_end"))
 
 
 def _in_y0_mon(c: Column) -> Column:
-    return (c >= _mon(_y0_start())) & (c < _mon(_y1_start()))
+    return (c >= F.col("__mon_y0")) & (c < F.col("__mon_y1"))
 
 
 def _in_y1_date(c: Column) -> Column:
-    return (c >= _y1_start()) & (c < F.col("as_of"))
+    return (c >= F.col("__y1_start")) & (c < F.col("as_of"))
 
 
 def _in_y0_date(c: Column) -> Column:
-    return (c >= _y0_start()) & (c < _y1_start())
+    return (c >= F.col("__y0_start")) & (c < F.col("__y1_start"))
 
 
 def _monthly_facts(monthly: DataFrame, dates):
@@ -187,7 +179,7 @@ def indicator_values(facts: DataFrame) -> DataFrame:
     i6_ok = def6 & (F.col("__n6") > 0)
     calendar = F.transform(
         F.sequence(F.lit(0), F.lit(11)),
-        lambda i: F.date_format(F.add_months(F.trunc(_y1_start(), "month"), i), "yyyy-MM"))
+        lambda i: F.date_format(F.add_months(F.trunc(F.add_months("as_of", -12), "month"), i), "yyyy-MM"))
     gaps = F.array_except(calendar, F.coalesce(F.col("present"), F.array().cast("array<string>")))
     has_years = F.col("has_s1").isNotNull() | F.col("has_s0").isNotNull()
     values = {

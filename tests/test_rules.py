@@ -149,6 +149,18 @@ def test_period_cycles_and_rejects(spark):
     assert bad.count() == 1
 
 
+def test_periods_are_read_by_one_pattern_per_date(spark):
+    rows = [("2019-01-01", "2019-03-31"), ("2019年1月1日", "至2019年3月31日"), ("19-1-1", "2019-02-30"), ("2019-001-01", "2019-01-31"),
+            ("20190-1-1", "2019-1-31"), ("2019-01-01 2019-01-31", None), ("2019-01-01", "2019-01"), ("2019-01-01 7", "2019-01-31"), (None, None)]
+    begin, end = warehouse.parse_period(F.col("b"), F.col("e"))
+    dates = spark.createDataFrame(rows, "b string, e string").select(begin.cast("string").alias("begin"), end.cast("string").alias("end"))
+    quarter, month_end = ("2019-01-01", "2019-03-31"), "2019-01-31"
+    assert [tuple(r) for r in dates.collect()] == [
+        quarter, quarter, ("0019-01-01", None), (None, month_end), (None, month_end), ("2019-01-01", month_end), (None, None), (None, None), (None, None)]
+    plan = dates._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_") + plan.count("rlike") <= 4
+
+
 def test_one_filing_per_period_however_it_is_spelled(spark):
     spellings = [("2019-07-01", "2019-07-31"), ("2019年07月01日", "2019年07月31日"), ("2019/7/1", "2019/7/31")]
     rows = [("e", "1", "f", dt.date(2019, 8, 1), b, e, D(k), dt.datetime(2019, 8, 3 - k)) for k, (b, e) in enumerate(spellings)]
