@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import pytest
 
+from taxlens.operators import indicator_pass, reports
 from taxlens.operators.analytics import approx_customer_counts
 from taxlens.plans import jobs
+from taxlens.sources.tables import Warehouse
 
 from comparing import data_dir
 
@@ -37,6 +39,23 @@ def test_reports_derive_the_invoice_lines_once(spark, name):
     assert not [f for f in files if "receipt_lines.parquet" in f]
 
 
+def test_report_tables_read_the_rows_of_applicants_only(spark, monkeypatch):
+    read, top_customers = [], reports.top_customers
+    monkeypatch.setattr(reports, "top_customers", lambda monthly, *rest: read.append(monthly) or top_customers(monthly, *rest))
+    jobs.credit_dossier(spark, data_dir("sf0.001"))
+    applicants = {r[0] for r in Warehouse(spark, data_dir("sf0.001")).loan_requests.select("ent_tax_id").collect()}
+    found = {r[0] for r in read[0].select("ent_tax_id").distinct().collect()}
+    assert found and found <= applicants
+
+
+def test_bounds_of_scored_years_are_not_computed_per_row(spark):
+    monthly = spark.createDataFrame([("A", "x", "2018-12", 1), ("A", "x", "2017-12", 2), ("A", "x", "2019-01", 4)],
+                                    "ent_tax_id string, buy_ent_nm string, receipt_mon string, amount int")
+    facts, _ = indicator_pass._monthly_facts(monthly, ["2019-01-01", "2019-02-01"])
+    assert {(str(r.as_of), r.sales_y1, r.sales_y0) for r in facts.collect()} == {("2019-01-01", 1, 2), ("2019-02-01", 5, 2)}
+    assert not [call for call in ("date_format", "add_months") if call in _plan_text(facts)]
+
+
 def test_approximate_counts_hold_few_groups_at_a_time(spark):
     rows = [("A", "2019-01", name) for name in ("x", "y", "", None)] + [("A", "2019-02", None), (None, "2019-01", "x"), (None, "2019-01", "x")]
     counts = approx_customer_counts(spark.createDataFrame(rows, "ent_tax_id string, receipt_mon string, buy_ent_nm string"))
