monthly_sales_stream: move only the columns the summary needs

Symptom: Each refresh of the monthly summary shuffled the stored invoice lines whole, goods names and tax codes included, and read the refreshed summary a second time to find emptied months.
Evidence: On the tables of sf0.1, 7 of the shuffles carried all 17 columns of the 204,592 stored lines, 27.7 MB each.
Fix: The merge can be limited to the columns that the summary reads and those that settle ties before them. Every rewritten month gets a placeholder row, so the second read is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3714 -> 3439 s, shuffle 26.40 -> 18.39 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 14.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 14744 -> 13205 s, shuffle 159.48 -> 110.87 GB, spill 4.55 -> 4.24 GB, read 154.85 -> 83.87 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3404 -> 3295 s, shuffle 26.38 -> 18.32 GB, spill 0.00 -> 0.00 GB, read 24.83 -> 14.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -34,6 +34,11 @@ LINE_COLUMNS = (
 ANALYTIC_COLUMNS = ("ent_tax_id", "ent_nm", "receipt_flg", "buy_ent_nm", "receipt_date", "amount", "ttl_amount",
                     "tax_code")
 
+# The line columns a monthly summary reads, and those that settle ties between versions of a line before
+# them. Versions that are equal in all of these count the same, so the other columns need not be moved.
+SUMMARY_COLUMNS = (*LINE_KEY, "special_flg", "receipt_flg", "ent_tax_id", "ent_nm", "buy_tax_id", "buy_ent_nm",
+                   "receipt_date", "amount", "loaded_at")
+
 
 def remap_tax_ids(lines: DataFrame, moves: DataFrame, column: str = "ent_tax_id") -> DataFrame:
     """Replace an old seller id by its new id, one hop (a new id that is itself old is kept).

@@ -153,20 +153,21 @@ def _loaded_lines(spark: SparkSession, state_dir: str, below: int | None = None)
 
 
 def merged_invoice_lines(spark: SparkSession, state_dir: str, receipt_lines: DataFrame, tax_id_moves: DataFrame,
-                         below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+                         below: int | None = None, keys: DataFrame | None = None, columns=wh.LINE_COLUMNS) -> DataFrame:
     """Current line table: ``receipt_lines`` merged with every committed batch (or those before ``below``).
 
     With ``keys``, only lines with those keys are merged: the versions of other keys
     cannot change the winner of these, so the merge window sees just the batch's keys.
+    ``columns`` are those that ``merge_lines`` reads and returns.
     """
     added = _loaded_lines(spark, state_dir, below)
     if keys is not None:
         receipt_lines = invoices.join_null_safe(receipt_lines, keys, wh.LINE_KEY, "left_semi")
         added = invoices.join_null_safe(added, keys, wh.LINE_KEY, "left_semi") if added is not None else None
     if added is None:
-        return wh.current_receipt_lines(receipt_lines, tax_id_moves)
-    merged = invoices.merge_lines(receipt_lines, added)
-    return wh.remap_tax_ids(merged, tax_id_moves).select(*wh.LINE_COLUMNS)
+        return wh.current_receipt_lines(receipt_lines, tax_id_moves, columns)
+    merged = invoices.merge_lines(receipt_lines, added, columns=columns)
+    return wh.remap_tax_ids(merged, tax_id_moves).select(*columns)
 
 
 def compact_invoice_lines(spark: SparkSession, state_dir: str) -> int:
@@ -189,7 +190,7 @@ def compact_invoice_lines(spark: SparkSession, state_dir: str) -> int:
 
 
 def stored_monthly_summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The monthly summary kept by the load (placeholder rows of emptied months left out)."""
+    """The monthly summary kept by the load (placeholder rows left out)."""
     df = spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(state_dir, "summary"))
     return df.where(F.col("ent_tax_id").isNotNull()).select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount")
 
@@ -199,7 +200,8 @@ def _init_summary(spark: SparkSession, state_dir: str, receipt_lines: DataFrame,
     path = os.path.join(state_dir, "summary")
     if _exists(spark, path):
         return
-    start = wh.monthly_sales_summary(merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves))
+    start = wh.monthly_sales_summary(merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves,
+                                                          columns=wh.SUMMARY_COLUMNS))
     start.write.mode("overwrite").partitionBy("receipt_mon").parquet(path)
 
 
@@ -223,27 +225,29 @@ def _refresh_summary(spark: SparkSession, state_dir: str, batch_id: int,
     """Recompute the enterprise-months batch ``batch_id`` touched and rewrite only their month partitions.
 
     Replaying a batch recomputes the same groups from the same committed lines, so the
-    rewrite is idempotent. A month left without any group keeps one placeholder row
-    (null enterprise) so that the dynamic overwrite still replaces its old rows.
+    rewrite is idempotent. Every rewritten month gets one placeholder row (null enterprise),
+    so that the dynamic overwrite also replaces the old rows of a month left without any group.
 
     Line keys and enterprise-months grow with the lines and are joined many times. They are stored
     once, and the merge hint keeps Spark from sending them through the driver for each join.
     """
     batch_lines = spark.read.schema(LANDING_LINE_SCHEMA).parquet(_batch_path(state_dir, "lines", batch_id))
     keys = materialize(batch_lines.select(*wh.LINE_KEY).distinct(), "batch-keys").hint("merge")
-    before = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id, keys=keys)
-    after_keys = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=keys)
+
+    def merged(below: int, keys: DataFrame) -> DataFrame:
+        return merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below, keys, wh.SUMMARY_COLUMNS)
+
+    before, after_keys = merged(batch_id, keys), merged(batch_id + 1, keys)
     touched = materialize(invoices.touched_months(before, after_keys, keys), "touched-months").hint("merge")
     # Only keys with a version in a touched group can have their winner there: merge just those.
     hit = materialize(_keys_in_groups(spark, state_dir, receipt_lines, tax_id_moves, batch_id + 1, touched),
                       "touched-keys").hint("merge")
-    after = merged_invoice_lines(spark, state_dir, receipt_lines, tax_id_moves, below=batch_id + 1, keys=hit)
+    after = merged(batch_id + 1, hit)
     months = materialize(touched.select("receipt_mon").distinct(), "months")
     stored = invoices.join_null_safe(stored_monthly_summary(spark, state_dir), months, ["receipt_mon"], "left_semi")
     # Materialise before writing: the output replaces partitions this plan reads.
     refreshed = materialize(invoices.refresh_monthly(stored, after, touched, wh.monthly_sales_summary), "summary-refresh")
-    placeholders = invoices.join_null_safe(months, refreshed.select("receipt_mon").distinct(), ["receipt_mon"],
-                                           "left_anti").select(
+    placeholders = months.select(
         F.lit(None).cast("string").alias("ent_tax_id"), F.lit(None).cast("string").alias("buy_ent_nm"),
         "receipt_mon", F.lit(None).cast("decimal(28,2)").alias("amount"))
     out = refreshed.select("ent_tax_id", "buy_ent_nm", "receipt_mon", "amount").unionByName(placeholders)

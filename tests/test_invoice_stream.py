@@ -36,6 +36,29 @@ def test_compaction_writes_loaded_lines_only(spark, tmp_path):
     assert sorted((r.invoice_no, int(r.amount)) for r in after) == [("1", 1), ("2", 20)]
 
 
+def test_summary_columns_keep_the_same_versions(spark, tmp_path):
+    early, late = dt.datetime(2019, 10, 2), dt.datetime(2019, 10, 3)
+    line, names = _line("1", 1, early), wh.LINE_COLUMNS
+    def changed(**values):
+        return tuple(values.get(name, value) for name, value in zip(names, line))
+    # Versions that only differ where ties are settled, repeated rows, and lines without a key.
+    stored = [line, line, changed(special_flg="1", ent_tax_id="D"), changed(ent_nm=None, receipt_date=dt.date(2019, 9, 1)),
+              changed(goods_nm="a", tax_code=None), changed(buy_tax_id="B", buy_ent_nm=None), changed(invoice_no="2", amount=None),
+              *[changed(invoice_code=None, invoice_no=None, line_no=None, ent_tax_id=e, goods_nm=g) for e, g in (("F", "a"), ("E", "b"), (None, "c"))]]
+    stored = spark.createDataFrame(stored, loads.LANDING_LINE_SCHEMA[:len(names)])
+    moves = spark.createDataFrame([("E", "N")], "old_tax_id string, new_tax_id string")
+    def both():
+        whole, some = (loads.merged_invoice_lines(spark, str(tmp_path), stored, moves, columns=c) for c in (names, wh.SUMMARY_COLUMNS))
+        assert some.columns == [*wh.SUMMARY_COLUMNS]
+        return [sorted(df.select(*wh.SUMMARY_COLUMNS).collect(), key=str) for df in (whole, some)]
+    whole, some = both()
+    assert whole == some and len(some) == 3
+    arrived = [(*changed(invoice_no="2", goods_nm=g, special_flg=f, loaded_at=late), late.date(), 1, "m") for g, f in (("a", "1"), ("b", "0"))]
+    spark.createDataFrame(arrived, loads.LANDING_LINE_SCHEMA).write.parquet(f"{tmp_path}/lines/batch_id=0")
+    whole, some = both()
+    assert whole == some and [r.special_flg for r in some if r.invoice_no == "2"] == ["0"]
+
+
 def test_summary_refresh_shuffles_keys_that_grow_with_the_lines(spark, tmp_path, monkeypatch):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     stored = spark.createDataFrame([_line("1", 1, dt.datetime(2019, 10, 2))], loads.LANDING_LINE_SCHEMA[:len(wh.LINE_COLUMNS)])
@@ -51,4 +74,7 @@ def test_summary_refresh_shuffles_keys_that_grow_with_the_lines(spark, tmp_path,
     loads.start_invoice_load(spark, landing, state, stored, moves).awaitTermination()
     joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and ("__o_invoice_no" in line or "__o_ent_tax_id" in line)]
     assert joins and not [line for line in joins if "Broadcast" in line]
+    # Long texts that the summary has no use for stay in the store.
+    moved = [line for plan in plans for line in plan.splitlines() if "Scan" not in line]
+    assert moved and not [line for line in moved if "goods_nm" in line]
     assert [(r.ent_tax_id, r.receipt_mon, int(r.amount)) for r in loads.stored_monthly_summary(spark, state).collect()] == [("E", "2019-10", 1)]
