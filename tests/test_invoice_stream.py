@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from taxlens.operators import invoices
 from taxlens.operators import warehouse as wh
 from taxlens.streaming import loads
 
@@ -78,3 +79,31 @@ def test_summary_refresh_shuffles_keys_that_grow_with_the_lines(spark, tmp_path,
     moved = [line for plan in plans for line in plan.splitlines() if "Scan" not in line]
     assert moved and not [line for line in moved if "goods_nm" in line]
     assert [(r.ent_tax_id, r.receipt_mon, int(r.amount)) for r in loads.stored_monthly_summary(spark, state).collect()] == [("E", "2019-10", 1)]
+
+
+def _record(day, member, rec_no, width, **fields):
+    """An upload record made up for the test, with the given fields (f1, f2, ...)."""
+    return (day, "a.zip", member, rec_no, [fields.get(f"f{i}", "") for i in range(1, width + 1)])
+
+
+def test_archive_that_arrives_in_parts_is_read_with_its_days_only(spark, tmp_path):
+    state, next_day = str(tmp_path), DAY + dt.timedelta(days=1)
+    header = _record(DAY, "XXFP.txt", 1, 82, f2="C", f3="1", f10="E", f18="2019-10-01")
+    line = _record(DAY, "XXFP_MX.txt", 1, 25, f2="C", f3="1", f4="1", f7="5", f9="1", f10="goods")
+    undated, other = (None, *header[1:]), (next_day, *header[1:])
+    spark.createDataFrame([header, header, undated, other], loads.LANDING_SCHEMA).write.parquet(f"{state}/records/batch_id=0")
+
+    def whole(*records):
+        return loads._whole_archives(spark, state, spark.createDataFrame(records, loads.LANDING_SCHEMA), 1)
+
+    found = whole(line)
+    assert sorted((r.batch_day, r.member) for r in found.collect()) == [(DAY, "XXFP.txt")] * 2 + [(DAY, "XXFP_MX.txt")]
+    assert "GreaterThanOrEqual(batch_day,2019-10-01)" in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.batch_day for r in whole((None, *line[1:])).collect()] == [None, None]
+    assert whole().count() == 0
+
+    # Records keep the roles they were given, and give the same lines.
+    roles = invoices.with_roles(found)
+    assert invoices.with_roles(roles) is roles
+    lines = [invoices.conformed_lines(records).collect() for records in (found, roles)]
+    assert lines[0] == lines[1] and [(r.invoice_no, r.line_no, int(r.amount)) for r in lines[0]] == [("1", 1, 5)]
